@@ -118,46 +118,52 @@ def class_summary(long: DataFrame) -> DataFrame:
     )
 
 
-def pair_correlations(samples: DataFrame, names: dict[str, list[str]]) -> DataFrame:
+def pair_correlations(samples: DataFrame, names: dict[str, list[str]], block: int = 40) -> DataFrame:
     """Pearson correlation of every feature pair within each dataset.
 
-    One aggregation keyed by dataset computes all pairs at once, each pair over
-    the samples where both values are present, so rows are never multiplied by
-    the number of pairs and only a few partial rows per task are shuffled.
+    Each pair is computed over the samples where both values are present and
+    not NaN. Pairs are aggregated in blocks keyed by dataset, so rows are never
+    multiplied by the number of pairs and each block shuffles only a few
+    partial rows per task; blocks keep each generated aggregate small enough
+    for whole-stage code generation.
     """
     width = max((len(v) for v in names.values()), default=0)
+    pairs = [(i, j) for i in range(width) for j in range(i + 1, width)]
 
     def val(i):
         x = F.get(F.col("features"), i)
         return F.when(~F.isnan(x), x)
 
-    aggs = []
-    for i in range(width):
-        for j in range(i + 1, width):
+    spark = samples.sparkSession
+    out = None
+    for start in range(0, len(pairs), block):
+        aggs, rows = [], []
+        for k, (i, j) in enumerate(pairs[start : start + block]):
             a, b = val(i), val(j)
             both = a.isNotNull() & b.isNotNull()
-            aggs.append(F.count(F.when(both, F.lit(1))).alias(f"n_{i}_{j}"))
             x, y = F.when(both, a), F.when(both, b)
-            spread = F.stddev_pop(x) * F.stddev_pop(y)
-            aggs.append(F.try_divide(F.covar_pop(x, y), F.nullif(spread, F.lit(0.0))).alias(f"c_{i}_{j}"))
-    stats = samples.groupBy("dataset").agg(*aggs)
-    per_dataset = []
-    for ds, feats in names.items():
-        rows = [
-            F.struct(
-                F.lit(feats[i]).alias("feature_a"),
-                F.lit(feats[j]).alias("feature_b"),
-                F.col(f"n_{i}_{j}").cast("bigint").alias("n"),
-                F.when(F.col(f"n_{i}_{j}") >= 2, F.nanvl(F.col(f"c_{i}_{j}"), F.lit(None))).alias("corr"),
+            aggs += [
+                F.count(x).alias(f"n{k}"),
+                F.covar_pop(x, y).alias(f"cv{k}"),
+                F.stddev_pop(x).alias(f"sx{k}"),
+                F.stddev_pop(y).alias(f"sy{k}"),
+            ]
+            corr = F.try_divide(F.col(f"cv{k}"), F.nullif(F.col(f"sx{k}") * F.col(f"sy{k}"), F.lit(0.0)))
+            rows.append(
+                F.struct(
+                    F.lit(i).alias("i"),
+                    F.lit(j).alias("j"),
+                    F.col(f"n{k}").cast("bigint").alias("n"),
+                    F.when(F.col(f"n{k}") >= 2, corr).alias("corr"),
+                )
             )
-            for i in range(len(feats))
-            for j in range(i + 1, len(feats))
-        ]
-        if rows:
-            per_dataset.append(F.when(F.col("dataset") == ds, F.array(*rows)))
-    if not per_dataset:
-        return stats.select("dataset").where(F.lit(False))
-    return stats.select("dataset", F.inline(F.coalesce(*per_dataset)))
+        part = samples.groupBy("dataset").agg(*aggs).select("dataset", F.inline(F.array(*rows)))
+        out = part if out is None else out.unionByName(part)
+    labels = spark.createDataFrame(
+        [(ds, i, j, feats[i], feats[j]) for ds, feats in names.items() for i in range(len(feats)) for j in range(i + 1, len(feats))],
+        "dataset string, i int, j int, feature_a string, feature_b string",
+    )
+    return out.join(F.broadcast(labels), ["dataset", "i", "j"]).select("dataset", "feature_a", "feature_b", "n", "corr")
 
 
 def majority_disagreements(labelled: DataFrame) -> DataFrame:
