@@ -32,6 +32,8 @@ _W = "WITH " + CLEAN_PANEL_CTE
 
 COUNTRY_PANEL_SQL = _W + "SELECT Country, Year, GDPPerCapita FROM country_panel"
 
+PANEL_TABLE_SQL = _W + "SELECT indicator_code, Country, Year, value, fetched_at, batch_id FROM clean_panel"
+
 REGION_CATEGORY_TOTALS_SQL = _W + """
 SELECT e.region_name AS Label, count(p.GDPPerCapita) AS n, sum(p.GDPPerCapita) AS total,
        avg(p.GDPPerCapita) AS mean, min(p.GDPPerCapita) AS low, max(p.GDPPerCapita) AS high
