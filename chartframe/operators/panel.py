@@ -372,7 +372,7 @@ def describe_observations_approx(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def indicator_cardinality(obs: DataFrame, rsd: float = 0.01) -> DataFrame:
+def indicator_cardinality(obs: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Rows, approximate distinct entities and distinct years per indicator and fetch month."""
     return obs.groupBy(
         "indicator_code", F.trunc(F.to_date("fetched_at"), "month").alias("month")

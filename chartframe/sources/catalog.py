@@ -78,7 +78,7 @@ def ddl_type(dt: T.DataType) -> str:
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
-def describe_table(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def describe_table(df: DataFrame, approx: bool = False, rsd: float = 0.02) -> DataFrame:
     """One row per column: position, name, type, DDL fragment, nulls, distinct count, range.
 
     All figures come from a single aggregation pass over the table; the wide
