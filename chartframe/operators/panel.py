@@ -372,14 +372,21 @@ def describe_observations_approx(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def indicator_cardinality(obs: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Rows, approximate distinct entities and distinct years per indicator and fetch month."""
+def indicator_cardinality(obs: DataFrame) -> DataFrame:
+    """Rows, distinct entities and distinct years per indicator and fetch month.
+
+    The distinct values per group are bounded by the entity list and the year
+    range, so the counts are exact: Spark de-duplicates (group, value) pairs
+    map-side and shuffles at most one row per pair. A sketch such as
+    ``approx_count_distinct`` would save nothing here and can merge two of a
+    handful of codes into one register.
+    """
     return obs.groupBy(
         "indicator_code", F.trunc(F.to_date("fetched_at"), "month").alias("month")
     ).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("entity_code", rsd).alias("entities"),
-        F.approx_count_distinct(trim_space(F.col("obs_key.year")), rsd).alias("years"),
+        F.count_distinct("entity_code").alias("entities"),
+        F.count_distinct(trim_space(F.col("obs_key.year"))).alias("years"),
     )
 
 

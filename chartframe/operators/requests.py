@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartframe.functions import specs as S
+from chartframe.functions.columns import column
 from chartframe.operators import replies as R
 from chartframe.operators.payloads import channel_of
 from chartframe.sources.chart_catalog import CATALOG_TABLES, catalog_tables
@@ -235,12 +236,12 @@ def bind_points(series: DataFrame, tables: dict[str, DataFrame], salt: int = 64)
         cols = df.columns
         first = cols[0]
         vals = F.map_from_arrays(
-            F.array(*[F.lit(c) for c in cols]), F.array(*[F.col(f"`{c}`").try_cast("double") for c in cols])
+            F.array(*[F.lit(c) for c in cols]), F.array(*[column(c).try_cast("double") for c in cols])
         )
         rows = df.select(
-            F.col(f"`{first}`").cast("string").alias("row_key"),
+            column(first).cast("string").alias("row_key"),
             vals.alias("_vals"),
-            F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cols]), F.lit(salt)).cast("int").alias("_slice"),
+            F.pmod(F.xxhash64(*[column(c) for c in cols]), F.lit(salt)).cast("int").alias("_slice"),
         )
         valid = F.forall("names", lambda n: F.array_contains(F.array(*[F.lit(c) for c in cols]), n))
         ser = series.where((F.col("table_name") == name) & valid).select(

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartframe.functions.columns import column
+
 
 def persistent_table(spark: SparkSession, name: str) -> str | None:
     """The qualified name of a non-temporary table in the current database matching
