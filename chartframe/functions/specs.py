@@ -42,15 +42,18 @@ def trim_reply(col: Column) -> Column:
 def unfence(col: Column) -> Column:
     """Strip one Markdown code fence (```json ... ``` or ``` ... ```) if the text is wrapped in one."""
     fenced = r"(?s)^```(?:json)?[ \t]*\r?\n?(.*?)\r?\n?[ \t]*```$"
-    return F.when(col.rlike(fenced), F.regexp_extract(col, fenced, 1)).otherwise(col)
+    return F.regexp_replace(col, fenced, "$1")
 
 
 def json_object(col: Column) -> Column:
-    """The text parsed as a variant when it is exactly one JSON object, else null."""
-    text = trim_reply(col)
-    v = F.try_parse_json(text)
-    is_obj = text.startswith("{") & text.endswith("}") & F.schema_of_variant(v).startswith("OBJECT<")
-    return F.when(is_obj, v)
+    """The text parsed as a variant when it is exactly one JSON object, else null.
+
+    Only text that starts with '{' and ends with '}' after trimming is parsed,
+    so prose around an object is refused; the expression references its input
+    once, which keeps generated code small when Spark inlines it.
+    """
+    body = F.regexp_extract(trim_reply(col), r"^(\{[\s\S]*\})$", 1)
+    return F.try_parse_json(F.nullif(body, F.lit("")))
 
 
 def variant_string(v: Column, path: str) -> Column:
@@ -92,6 +95,42 @@ def parse_spec(reply: Column, available: Column) -> Column:
     )
 
 
+def with_spec(df, reply: str = "reply", available: str = "columns", keep=("request_id",)):
+    """``df`` reduced to ``keep`` plus status, graphtype and columns of a parsed chart spec.
+
+    ``keep`` must identify rows (one reply per key). The reply is parsed once
+    per key inside an aggregation keyed by ``keep``; later filters on the
+    status then apply to the aggregated fields instead of being pushed below
+    it, where Spark would inline the whole parse into the filter condition.
+    When the input is already partitioned by the key, the aggregation adds no
+    shuffle.
+    """
+    keep = list(keep)
+    v = json_object(unfence(trim_reply(F.col(reply))))
+    staged = df.select(*keep, F.col(reply).alias("_reply"), F.col(available).alias("_avail"), v.alias("_v"))
+    parsed_fields = F.struct(
+        F.col("_reply").alias("reply"),
+        F.col("_avail").alias("avail"),
+        variant_string(F.col("_v"), "$.graphtype").alias("g"),
+        variant_string_array(F.col("_v"), "$.columns").alias("cols"),
+    )
+    typed = staged.groupBy(*keep).agg(F.first(parsed_fields).alias("_s"))
+    g, cols, avail = F.col("_s.g"), F.col("_s.cols"), F.col("_s.avail")
+    parsed = g.isNotNull() & cols.isNotNull()
+    missing = F.size(F.array_except(cols, F.coalesce(avail, cols))) > 0
+    status = (
+        F.when(F.col("_s.reply").isNull(), "failed")
+        .when(~parsed, "bad_json")
+        .when(~g.isin(KNOWN_TYPES), "unknown_type")
+        .when(~g.isin(SUPPORTED_TYPES), "unsupported_type")
+        .when(avail.isNotNull() & missing, "unknown_column")
+        .otherwise("ok")
+    )
+    return typed.select(
+        *keep, status.alias("status"), F.when(parsed, g).alias("graphtype"), F.when(parsed, cols).alias("columns")
+    )
+
+
 def default_title(graphtype: Column, columns: Column) -> Column:
     """'measures by label', or 'y vs x' for a scatter chart."""
     label = F.get(columns, 0)

@@ -182,15 +182,19 @@ def rank_by_year(panel: DataFrame) -> DataFrame:
 
 
 def coverage_gaps(panel: DataFrame) -> DataFrame:
-    """Per (indicator, country): first and last present year and the missing years between."""
+    """Per (indicator, country): first and last present year and the missing years between.
+
+    The clean panel has one row per year, so each group holds at most one row
+    per year of its range; the year list per group is bounded by that range.
+    """
     present = panel.where(F.col("value").isNotNull())
     return (
         present.groupBy("indicator_code", "Country")
         .agg(
             F.min("Year").alias("first_year"),
             F.max("Year").alias("last_year"),
-            F.count_distinct("Year").alias("present"),
-            F.collect_set("Year").alias("_years"),
+            F.count(F.lit(1)).alias("present"),
+            F.collect_list("Year").alias("_years"),
         )
         .select(
             "indicator_code",
@@ -206,13 +210,18 @@ def coverage_gaps(panel: DataFrame) -> DataFrame:
 
 
 def batch_conflicts(cells: DataFrame) -> DataFrame:
-    """Cells covered by at least two downloads, with how much their values disagree."""
+    """Cells covered by at least two downloads, with how much their values disagree.
+
+    A cell's batches and values are few (one per download that covered it),
+    so they are gathered as sets in one partial aggregation instead of two
+    distinct-count passes over the cells.
+    """
     kept = F.max_by("value", F.struct("fetched_at", "obs_id"))
     return (
         cells.groupBy(*PANEL_KEY)
         .agg(
-            F.count_distinct("batch_id").alias("batches"),
-            (F.count_distinct("value") + F.max(F.col("value").isNull().cast("int"))).alias("distinct_values"),
+            F.size(F.collect_set("batch_id")).alias("batches"),
+            (F.size(F.collect_set("value")) + F.max(F.col("value").isNull().cast("int"))).alias("distinct_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             kept.alias("kept_value"),

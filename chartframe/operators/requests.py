@@ -79,17 +79,16 @@ def resolve_tables(finals: DataFrame, tables: list[str] = CATALOG_TABLES) -> Dat
 def parse_specs(finals: DataFrame, requests: DataFrame) -> DataFrame:
     """Chart-choice replies parsed against each request's available columns."""
     joined = finals.join(requests.select("request_id", "columns"), "request_id", "left")
-    spec = S.parse_spec(F.col("reply"), F.col("columns"))
-    return joined.select("request_id", spec.alias("_s")).select(
-        "request_id", "_s.status", "_s.graphtype", "_s.columns"
-    )
+    return S.with_spec(joined, "reply", "columns", ["request_id"])
 
 
 def options_docs(specs: DataFrame, option_finals: DataFrame) -> DataFrame:
     """One options document per accepted spec; model-supplied title and legend win."""
     ok = specs.where(F.col("status") == "ok")
-    joined = ok.join(option_finals.select("request_id", F.col("reply").alias("_opt")), "request_id", "left")
-    v = S.json_object(F.col("_opt"))
+    joined = ok.join(option_finals.select("request_id", F.col("reply").alias("_opt")), "request_id", "left").select(
+        "request_id", "graphtype", "columns", S.json_object(F.col("_opt")).alias("_v")
+    )
+    v = F.col("_v")
     title = F.coalesce(S.variant_string(v, "$.title"), S.default_title(F.col("graphtype"), F.col("columns")))
     legend = F.coalesce(S.variant_string(v, "$.legend.position"), S.default_legend(F.col("graphtype"), F.col("columns")))
     x_axis = F.get(F.col("columns"), 0)
