@@ -118,52 +118,52 @@ def class_summary(long: DataFrame) -> DataFrame:
     )
 
 
-def pair_correlations(samples: DataFrame, names: dict[str, list[str]], block: int = 40) -> DataFrame:
+def pair_correlations(samples: DataFrame, names: dict[str, list[str]]) -> DataFrame:
     """Pearson correlation of every feature pair within each dataset.
 
     Each pair is computed over the samples where both values are present and
-    not NaN. Pairs are aggregated in blocks keyed by dataset, so rows are never
-    multiplied by the number of pairs and each block shuffles only a few
-    partial rows per task; blocks keep each generated aggregate small enough
-    for whole-stage code generation.
+    not NaN. Vector positions are first pulled into plain columns; each row
+    then emits one (pair, x, y) row per feature pair inside the same stage, and
+    a grouped aggregate on (dataset, pair) combines them map-side, so only one
+    partial row per pair and task is shuffled. The pair count is fixed by the
+    feature lists (width * (width - 1) / 2), not by the data.
     """
-    width = max((len(v) for v in names.values()), default=0)
-    pairs = [(i, j) for i in range(width) for j in range(i + 1, width)]
-
-    def val(i):
-        x = F.get(F.col("features"), i)
-        return F.when(~F.isnan(x), x)
-
     spark = samples.sparkSession
-    out = None
-    for start in range(0, len(pairs), block):
-        aggs, rows = [], []
-        for k, (i, j) in enumerate(pairs[start : start + block]):
-            a, b = val(i), val(j)
-            both = a.isNotNull() & b.isNotNull()
-            x, y = F.when(both, a), F.when(both, b)
-            aggs += [
-                F.count(x).alias(f"n{k}"),
-                F.covar_pop(x, y).alias(f"cv{k}"),
-                F.stddev_pop(x).alias(f"sx{k}"),
-                F.stddev_pop(y).alias(f"sy{k}"),
-            ]
-            corr = F.try_divide(F.col(f"cv{k}"), F.nullif(F.col(f"sx{k}") * F.col(f"sy{k}"), F.lit(0.0)))
-            rows.append(
-                F.struct(
-                    F.lit(i).alias("i"),
-                    F.lit(j).alias("j"),
-                    F.col(f"n{k}").cast("bigint").alias("n"),
-                    F.when(F.col(f"n{k}") >= 2, corr).alias("corr"),
-                )
-            )
-        part = samples.groupBy("dataset").agg(*aggs).select("dataset", F.inline(F.array(*rows)))
-        out = part if out is None else out.unionByName(part)
+    width = max((len(v) for v in names.values()), default=0)
     labels = spark.createDataFrame(
         [(ds, i, j, feats[i], feats[j]) for ds, feats in names.items() for i in range(len(feats)) for j in range(i + 1, len(feats))],
         "dataset string, i int, j int, feature_a string, feature_b string",
     )
-    return out.join(F.broadcast(labels), ["dataset", "i", "j"]).select("dataset", "feature_a", "feature_b", "n", "corr")
+    if width < 2:
+        return labels.select("dataset", "feature_a", "feature_b", F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("double").alias("corr"))
+
+    # Positions as columns (NaN read as missing), then one struct per pair,
+    # written as one SQL expression so the plan is built in a single call.
+    wide = samples.selectExpr(
+        "dataset", *[f"CASE WHEN NOT isnan(get(features, {i})) THEN get(features, {i}) END AS _f{i}" for i in range(width)]
+    )
+    pairs = ", ".join(
+        f"struct({i} AS i, {j} AS j, _f{i} AS x, _f{j} AS y)" for i in range(width) for j in range(i + 1, width)
+    )
+    moments = (
+        wide.selectExpr("dataset", f"inline(array({pairs}))")
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+        .groupBy("dataset", "i", "j")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.covar_pop("x", "y").alias("cv"),
+            F.stddev_pop("x").alias("sx"),
+            F.stddev_pop("y").alias("sy"),
+        )
+    )
+    corr = F.try_divide(F.col("cv"), F.nullif(F.col("sx") * F.col("sy"), F.lit(0.0)))
+    return labels.join(moments, ["dataset", "i", "j"], "left").select(
+        "dataset",
+        "feature_a",
+        "feature_b",
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        F.when(F.col("n") >= 2, corr).alias("corr"),
+    )
 
 
 def majority_disagreements(labelled: DataFrame) -> DataFrame:
