@@ -16,9 +16,9 @@ from chartframe.operators import replies as R
 from chartframe.operators import requests as Q
 from chartframe.operators.payloads import to_column_arrays
 from chartframe.plans import sql as plans_sql
-from chartframe.session import fresh_path
+from chartframe.session import cut_lineage, fresh_path
 from chartframe.sources.catalog import ddl_type
-from chartframe.sources.chart_catalog import CATALOG_TABLES, catalog_tables
+from chartframe.sources.chart_catalog import CATALOG_TABLES, catalog_tables, store_catalog
 from chartframe.sources.tables import read_table
 
 SQL_TEMPLATE = (
@@ -45,7 +45,7 @@ def chart_request_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table-flow request: routed table, SQL prompt, SQL verdict, result size, chart and options."""
     requests = read_table(spark, data_dir, "chart_requests").where(F.col("app") == "table_flow")
     replies = read_table(spark, data_dir, "model_replies")
-    tables = catalog_tables(spark, data_dir)
+    tables = store_catalog(spark, data_dir)
     routed = Q.route_requests(spark, data_dir)
     defs = F.broadcast(table_definitions(spark, tables))
     prompts = requests.join(routed, "request_id").join(defs, "table_name").select(
@@ -56,10 +56,6 @@ def chart_request_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
             {"instruction": F.col("instruction"), "table_definition": F.col("table_definition")},
         ).alias("sql_prompt"),
     )
-    from chartframe.sources.chart_catalog import register_catalog
-    from chartframe.session import cut_lineage
-
-    register_catalog(spark, data_dir)
     checked = cut_lineage(plans_sql.check_generated_sql(spark, data_dir))
     answers = plans_sql.answer_accepted(spark, checked)
     sizes = answers.groupBy("request_id").agg(F.count(F.lit(1)).alias("result_rows"))

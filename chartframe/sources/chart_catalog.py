@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartframe.session import fresh_path
+
 # Catalog tables in catalog order.
 CATALOG_TABLES = ["petal_measures", "vine_measures", "country_panel", "sensor_readings"]
 
@@ -30,3 +32,30 @@ def register_catalog(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return tables
+
+
+def store_catalog(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Write the catalog tables once below the checkpoint root and register views over them.
+
+    Jobs that run many generated queries against the catalog use this, so every
+    query scans the small clean tables instead of deriving them again from the
+    raw downloads; the written copy also cuts lineage, so a lost executor costs
+    a re-read, not a re-derivation.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    root = fresh_path(spark, "catalog")
+    tables = catalog_tables(spark, data_dir)
+
+    def write(name: str) -> DataFrame:
+        path = f"{root}/{name}"
+        tables[name].write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+    # The four writes are independent jobs; submitting them together lets Spark
+    # schedule their tasks side by side.
+    with ThreadPoolExecutor(len(tables)) as pool:
+        stored = dict(zip(tables, pool.map(write, tables)))
+    for name, df in stored.items():
+        df.createOrReplaceTempView(name)
+    return stored

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartframe.functions.complete import batch_complete
+from chartframe.functions.labels import label_cast
 from chartframe.operators import panel, requests
+from chartframe.operators.payloads import to_records
 from chartframe.plans import ingest, upsert
 from chartframe.plans import sql as plans_sql
 from chartframe.session import fresh_path
@@ -62,6 +64,32 @@ def test_run_sql_reads_double_quotes_as_text(spark):
         plans_sql.run_sql(spark, "DROP VIEW tiny_panel")
 
 
+def test_answers_match_direct_runs_whatever_the_chunk(spark):
+    spark.createDataFrame(
+        [("A", 2001, 1.0), ("B", 2001, None), ("A", 2002, 3.0), ("C", 2003, 4.0)],
+        "Country string, Year int, GDPPerCapita double",
+    ).createOrReplaceTempView("answer_panel")
+    texts = [
+        "SELECT Country AS Label, GDPPerCapita FROM answer_panel WHERE Year = 2001",
+        "SELECT Year, COUNT(*) AS n FROM answer_panel GROUP BY Year",
+        "SELECT Country AS Label FROM answer_panel WHERE Year > 3000",
+    ]
+    checked = spark.createDataFrame(
+        [(1, "ok", texts[0]), (2, "ok", texts[1]), (3, "ok", texts[0]), (4, "ok", texts[2]),
+         (5, "rejected", None), (6, "failed", None)],
+        "request_id bigint, status string, sql string",
+    )
+    expected = sorted(
+        (rid, r.record)
+        for rid, sql in [(1, texts[0]), (2, texts[1]), (3, texts[0])]
+        for r in to_records(label_cast(spark.sql(sql))).collect()
+    )
+    for chunk in (1, 2, 64):
+        got = plans_sql.answer_accepted(spark, checked, chunk=chunk)
+        assert sorted((r.request_id, r.record) for r in got.collect()) == expected
+    assert plans_sql.answer_accepted(spark, checked.where(F.col("status") != "ok")).count() == 0
+
+
 def test_save_table_creates_once(spark):
     name = f"t_{uuid.uuid4().hex[:8]}"
     first, wrote = save_table(spark.createDataFrame([(1,)], "a int"), name)
