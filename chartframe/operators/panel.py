@@ -212,16 +212,17 @@ def coverage_gaps(panel: DataFrame) -> DataFrame:
 def batch_conflicts(cells: DataFrame) -> DataFrame:
     """Cells covered by at least two downloads, with how much their values disagree.
 
-    A cell's batches and values are few (one per download that covered it),
-    so they are gathered as sets in one partial aggregation instead of two
-    distinct-count passes over the cells.
+    Batches and values are counted with exact distinct aggregates, which Spark
+    plans as a partial aggregation keyed by (cell, batch or value); a cell that
+    many downloads covered is spread over tasks by its distinct values instead
+    of being gathered into one set. A missing value counts as one value.
     """
     kept = F.max_by("value", F.struct("fetched_at", "obs_id"))
     return (
         cells.groupBy(*PANEL_KEY)
         .agg(
-            F.size(F.collect_set("batch_id")).alias("batches"),
-            (F.size(F.collect_set("value")) + F.max(F.col("value").isNull().cast("int"))).alias("distinct_values"),
+            F.count_distinct("batch_id").alias("batches"),
+            (F.count_distinct("value") + F.max(F.col("value").isNull().cast("int"))).alias("distinct_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             kept.alias("kept_value"),

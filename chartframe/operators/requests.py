@@ -130,31 +130,48 @@ def channels(specs: DataFrame) -> DataFrame:
 _NUMERIC = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
 
+def _kind(data_type: str) -> str:
+    if data_type in _NUMERIC or data_type.startswith("decimal"):
+        return "numeric"
+    if data_type in ("date", "timestamp", "timestamp_ntz"):
+        return "temporal"
+    return "string" if data_type == "string" else "other"
+
+
 def table_profiles(tables: dict[str, DataFrame]) -> DataFrame:
     """Per catalog table, its columns in order with kind, lowest value and distinct count.
 
-    Each table is profiled in one aggregation pass; the result is a handful of
+    Each table is profiled in one aggregation pass that computes only what the
+    recommendation reads: the lowest value of numeric columns, and the exact
+    distinct count of label candidates (text, temporal or 'Label'-named
+    columns). Other columns get a null count, so wide numeric tables are not
+    expanded once per column for distinct counting. The result is a handful of
     rows, one per table.
     """
-    from chartframe.sources.catalog import describe_table
-
     parts = []
     for name, df in tables.items():
-        prof = describe_table(df).select(
-            F.lit(name).alias("table_name"), "position", "column_name", "data_type", "min_value", "distinct_count"
-        )
-        parts.append(prof)
-    allp = parts[0]
+        aggs, cols = [], []
+        for i, f in enumerate(df.schema.fields):
+            kind = _kind(f.dataType.simpleString())
+            c = column(f.name)
+            lo = F.min(c).cast("double") if kind == "numeric" else F.lit(None).cast("double")
+            label_like = kind in ("string", "temporal") or "Label" in f.name
+            n = F.count_distinct(c) if label_like else F.lit(None).cast("bigint")
+            aggs += [lo.alias(f"lo{i}"), n.alias(f"d{i}")]
+            cols.append(
+                F.struct(
+                    F.lit(i + 1).alias("position"),
+                    F.lit(f.name).alias("column_name"),
+                    F.lit(kind).alias("kind"),
+                    F.col(f"lo{i}").alias("min_value"),
+                    F.col(f"d{i}").cast("bigint").alias("distinct_count"),
+                )
+            )
+        parts.append(df.agg(*aggs).select(F.lit(name).alias("table_name"), F.array(*cols).alias("profile")))
+    out = parts[0]
     for p in parts[1:]:
-        allp = allp.unionByName(p)
-    kind = (
-        F.when(F.col("data_type").isin(*_NUMERIC) | F.col("data_type").startswith("decimal"), "numeric")
-        .when(F.col("data_type").isin("date", "timestamp", "timestamp_ntz"), "temporal")
-        .when(F.col("data_type") == "string", "string")
-        .otherwise("other")
-    )
-    col = F.struct("position", "column_name", kind.alias("kind"), "min_value", "distinct_count")
-    return allp.groupBy("table_name").agg(F.array_sort(F.collect_list(col)).alias("profile"))
+        out = out.unionByName(p)
+    return out
 
 
 def recommend(routed: DataFrame, profiles: DataFrame) -> DataFrame:
