@@ -232,6 +232,40 @@ def batch_conflicts(cells: DataFrame) -> DataFrame:
     )
 
 
+def revision_trend(cells: DataFrame) -> DataFrame:
+    """Per indicator and month of fetch: how often downloads were superseded or revised.
+
+    Every download of a cell is compared with the cell's kept value (the
+    keep-latest cell). A download is superseded when it is not the kept cell,
+    and revised when its value also differs from the kept value (a missing
+    value differs from a present one). Change sizes are the absolute
+    differences of revised downloads whose two values are present. Copies of a
+    row (same ``obs_id``) count once.
+
+    Copies are folded first, keyed by cell and ``obs_id``, which spreads a
+    cell that many downloads covered over many tasks; the join back to the kept cells is
+    keyed by cell, where adaptive execution splits a hot cell's downloads; the
+    final roll-up combines map-side.
+    """
+    kept = keep_latest(cells).select(
+        *PANEL_KEY, F.col("value").alias("kept_value"), F.col("obs_id").alias("kept_obs_id")
+    )
+    # Copies are identical rows, so any aggregate keeps their value; max keeps a hash aggregate.
+    downloads = cells.groupBy(*PANEL_KEY, "obs_id").agg(
+        F.max("value").alias("value"), F.max("fetched_at").alias("fetched_at")
+    )
+    joined = downloads.join(kept, PANEL_KEY)
+    revised = ~F.col("value").eqNullSafe(F.col("kept_value"))
+    change = F.when(revised, F.abs(F.col("value") - F.col("kept_value")))
+    return joined.groupBy("indicator_code", F.date_format("fetched_at", "yyyy-MM").alias("fetch_month")).agg(
+        F.count(F.lit(1)).alias("downloads"),
+        F.count(F.when(F.col("obs_id") != F.col("kept_obs_id"), 1)).alias("superseded"),
+        F.count(F.when(revised, 1)).alias("revised"),
+        F.avg(change).alias("mean_abs_change"),
+        F.max(change).alias("max_abs_change"),
+    )
+
+
 def entity_set_ops(panel: DataFrame, first: int, second: int) -> DataFrame:
     """Which countries report a value in both years, only the first, or only the second.
 
@@ -336,6 +370,14 @@ def panel_batch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_conflicts(cells)
 
 
+def panel_revision_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revision figures per indicator and month over all downloads, for a revisions chart."""
+    cells = clean_observations(
+        read_table(spark, data_dir, "panel_observations"), read_table(spark, data_dir, "entity_codes")
+    )
+    return revision_trend(cells)
+
+
 def panel_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage_gaps(load_clean_panel(spark, data_dir))
 

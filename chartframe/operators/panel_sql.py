@@ -274,3 +274,15 @@ SELECT indicator_code, CAST(date_trunc('month', fetched_at) AS DATE) AS month, c
        count(DISTINCT regexp_replace(obs_key.year, '^\s+|\s+$', '', 'g')) AS years
 FROM panel_observations GROUP BY 1, 2
 """
+
+PANEL_REVISION_TREND_SQL = _W + """,
+d AS (SELECT DISTINCT obs_id, indicator_code, Country, Year, value, fetched_at FROM cells)
+SELECT d.indicator_code, strftime(d.fetched_at, '%Y-%m') AS fetch_month,
+       count(*) AS downloads,
+       count(*) FILTER (WHERE d.obs_id <> k.obs_id) AS superseded,
+       count(*) FILTER (WHERE d.value IS DISTINCT FROM k.value) AS revised,
+       avg(abs(d.value - k.value)) FILTER (WHERE d.value IS DISTINCT FROM k.value) AS mean_abs_change,
+       max(abs(d.value - k.value)) FILTER (WHERE d.value IS DISTINCT FROM k.value) AS max_abs_change
+FROM d JOIN clean_panel k USING (indicator_code, Country, Year)
+GROUP BY d.indicator_code, strftime(d.fetched_at, '%Y-%m')
+"""
