@@ -117,6 +117,39 @@ def outcomes(requests: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def cost_by_outcome(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per app and outcome (the stage a request stopped at, or 'done'): what the model cost.
+
+    Requests, distinct model calls, failed calls (no reply), retried calls
+    (attempt above 1), total latency and mean latency per request. The failed
+    and retried counts come from narrow flag rows (ids and two booleans, no
+    reply text) partitioned once by ``request_id``; copies fold and requests
+    roll up on that partitioning, and the final roll-up combines map-side.
+    """
+    flags = replies.select(
+        "request_id",
+        "reply_id",
+        F.col("reply").isNull().alias("_failed"),
+        (F.col("attempt") > 1).alias("_retried"),
+    ).repartition("request_id")
+    calls = flags.groupBy("request_id", "reply_id").agg(
+        F.max("_failed").alias("_failed"), F.max("_retried").alias("_retried")
+    )
+    per_request = calls.groupBy("request_id").agg(
+        F.count(F.when(F.col("_failed"), 1)).alias("failed"),
+        F.count(F.when(F.col("_retried"), 1)).alias("retried"),
+    )
+    joined = outcomes(requests, replies).join(per_request, "request_id", "left")
+    return joined.groupBy("app", F.coalesce("stopped_at", F.lit("done")).alias("outcome")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("calls").cast("bigint").alias("calls"),
+        F.sum(F.coalesce("failed", F.lit(0))).cast("bigint").alias("failed_calls"),
+        F.sum(F.coalesce("retried", F.lit(0))).cast("bigint").alias("retried_calls"),
+        F.sum("latency_ms").cast("bigint").alias("latency_ms"),
+        F.avg("latency_ms").alias("mean_latency_ms"),
+    )
+
+
 def funnel(outcome: DataFrame) -> DataFrame:
     """Reached and passed counts per (app, stage), zero rows included."""
     spark = outcome.sparkSession
@@ -173,3 +206,8 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel(request_outcomes(spark, data_dir))
+
+
+def reply_cost_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model cost of chart requests per app and outcome, for a cost-of-failure chart."""
+    return cost_by_outcome(read_table(spark, data_dir, "chart_requests"), read_table(spark, data_dir, "model_replies"))

@@ -89,6 +89,22 @@ FROM grid g LEFT JOIN outcomes o ON o.app = g.app
 GROUP BY g.app, g.stage, g.stage_no
 """
 
+REPLY_COST_BY_OUTCOME_SQL = "WITH " + OUTCOMES_CTE + """,
+pr AS (
+  SELECT request_id, count(*) FILTER (WHERE reply IS NULL) AS failed,
+         count(*) FILTER (WHERE attempt > 1) AS retried
+  FROM d GROUP BY request_id
+)
+SELECT o.app, coalesce(o.stopped_at, 'done') AS outcome, count(*) AS requests,
+       CAST(sum(o.calls) AS BIGINT) AS calls,
+       CAST(sum(coalesce(pr.failed, 0)) AS BIGINT) AS failed_calls,
+       CAST(sum(coalesce(pr.retried, 0)) AS BIGINT) AS retried_calls,
+       CAST(sum(o.latency_ms) AS BIGINT) AS latency_ms,
+       avg(o.latency_ms) AS mean_latency_ms
+FROM outcomes o LEFT JOIN pr USING (request_id)
+GROUP BY o.app, coalesce(o.stopped_at, 'done')
+"""
+
 RESOLVE_TABLE_REPLIES_SQL = "WITH " + FINALS_CTE + r"""
 SELECT request_id,
        CASE WHEN reply IS NULL THEN 'failed'
