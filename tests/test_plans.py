@@ -90,6 +90,24 @@ def test_answers_match_direct_runs_whatever_the_chunk(spark):
     assert plans_sql.answer_accepted(spark, checked.where(F.col("status") != "ok")).count() == 0
 
 
+def test_generated_sql_verdicts_match_one_by_one(spark, sf001):
+    from chartframe.operators import replies
+    from chartframe.sources.chart_catalog import catalog_tables
+    from chartframe.sources.tables import read_table
+
+    got = {r.request_id: (r.status, r.sql) for r in plans_sql.check_generated_sql(spark, sf001).collect()}
+    checker = plans_sql.schema_session(spark, catalog_tables(spark, sf001))
+    finals = replies.stage_final(read_table(spark, sf001, "model_replies"), "sql").collect()
+    seen = {}
+    want = {}
+    for r in finals:
+        if r.reply not in seen:
+            seen[r.reply] = plans_sql.check_sql(checker, r.reply)
+        want[r.request_id] = seen[r.reply]
+    assert got == want
+    assert {"ok", "rejected"} <= {v[0] for v in want.values()}
+
+
 def test_save_table_creates_once(spark):
     name = f"t_{uuid.uuid4().hex[:8]}"
     first, wrote = save_table(spark.createDataFrame([(1,)], "a int"), name)
