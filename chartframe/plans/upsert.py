@@ -61,8 +61,9 @@ class PanelStore:
             return self.spark.createDataFrame([], "batch_id bigint")
         return log.where(F.col("batch_id").isNotNull()).select("batch_id").distinct()
 
-    def table(self) -> DataFrame:
-        head = self.head()
+    def table(self, head: tuple[int, str] | None = None) -> DataFrame:
+        """Rows of the latest committed version (or of ``head`` when the caller read it)."""
+        head = head or self.head()
         if head is None:
             return self.spark.createDataFrame([], STATE_SCHEMA)
         return self.spark.read.schema(STATE_SCHEMA).parquet(head[1])
@@ -72,7 +73,7 @@ class PanelStore:
         head = self.head()
         current = -1 if head is None else head[0]
         version = current + 1 if version is None else version
-        merged = keep_latest(self.table().select(*STATE_COLUMNS).unionByName(cells.select(*STATE_COLUMNS)))
+        merged = keep_latest(self.table(head).select(*STATE_COLUMNS).unionByName(cells.select(*STATE_COLUMNS)))
         path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
         merged.select(*STATE_COLUMNS).write.mode("errorifexists").parquet(path)
         if batch_ids is None:
