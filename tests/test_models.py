@@ -1,4 +1,4 @@
-"""Jobs with tolerance-based contracts: class prediction, percentiles, distinct estimates, thinning."""
+"""Jobs checked within tolerances: class prediction, percentiles, distinct estimates, thinning."""
 
 import math
 
