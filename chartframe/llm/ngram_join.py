@@ -27,12 +27,18 @@ from chartframe.llm.tables import components, likely_members, stored
 from chartframe.llm.words import LOWER, chunks, distinct_shingles, mix, prefix_hashes, ragged, shingle_hashes, string_hashes, word_bounds
 from chartframe.sources.tables import read_table
 
-#: A shingle is frequent if it makes up this share of all shingles, so at most its inverse are.
-FREQUENT_SHARE = 2e-6
+#: A shingle is frequent if it makes up this share of all shingles, so at most its inverse are
+#: (32 MB of hashes), and it occurs this often at least.
+FREQUENT_SHARE = 2.5e-7
+FREQUENT_LEAST = 10
 #: Sets up to this size are kept whole and may be joined by subsets.
 SUBSET_LIMIT = 20
 #: Cost of comparing two texts, in rows of an inverted list.
 COMPARE_COST = 20
+#: A leader is compared with the sets that it leads in lists of this share of their shingles.
+LEADER_PERCENT = 1
+#: Documents on either side of a block of pairs that is compared at once.
+BLOCK_MEMBERS = 512
 
 
 def least_overlap(n: int, m: int, percent: int) -> int:
@@ -76,7 +82,7 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     seen = docs.select("text").mapInArrow(count, "shingle long, n long, total long").groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     seen = stored(seen, "shingle-counts")
     total = seen.agg(F.sum("total")).first()[0] or 0
-    rows = seen.where(F.col("n") >= max(2.0, FREQUENT_SHARE * total)).select("shingle").toPandas()
+    rows = seen.where(F.col("n") >= max(FREQUENT_LEAST, FREQUENT_SHARE * total)).select("shingle").toPandas()
     return np.sort(rows["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
@@ -162,31 +168,66 @@ def subset_links(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
 
 
 def linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole texts reach the similarity."""
+    """The pairs (a, b, family) whose whole texts reach the similarity, as (a, b).
+
+    The pairs of a family share most of their documents. They are compared in blocks of at
+    most about ``BLOCK_MEMBERS`` documents a side, so a text travels once to each block that
+    needs it instead of once for each pair, and no family has to fit into one task.
+    """
+    ids = pairs.select("family", F.explode(F.array("a", "b")).alias("id"))
+    splits = ids.distinct().groupBy("family").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("splits"))
+    side = lambda c: F.pmod(F.xxhash64(c), F.col("splits"))
+    blocks = pairs.join(splits, "family").select(F.xxhash64("family", side("a"), side("b")).alias("block"), "a", "b")
+    blocks = stored(blocks, "blocks")
+    needed = blocks.select("block", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = likely_members(docs.select("doc_id", "text").where("text is not null"), "doc_id", needed.select("doc_id"))
+    texts = needed.join(texts, "doc_id").select("block", F.col("doc_id").alias("a"), F.lit(None).cast("long").alias("b"), "text")
+    rows = texts.unionByName(blocks.withColumn("text", F.lit(None).cast("string")))
 
     def compare(batches):
+        block, sets = None, {}
         for batch in batches:
-            a, b = batch.column("a").to_numpy(), batch.column("b").to_numpy()
-            ok = np.zeros(len(a), dtype=bool)
-            at = 0
-            for part, data, bounds in chunks(batch, "text_a"):
-                one, ranges = distinct_shingles(data, bounds, size)
-                done = 0
-                for _, other_data, other_bounds in chunks(part, "text_b"):
-                    two, other = distinct_shingles(other_data, other_bounds, size)
-                    for k in range(len(other) - 1):
-                        x, y = one[ranges[done] : ranges[done + 1]], two[other[k] : other[k + 1]]
-                        both = len(np.intersect1d(x, y, assume_unique=True))
-                        ok[at + done] = both > 0 and 100 * both >= percent * (len(x) + len(y) - both)
-                        done += 1
-                at += part.num_rows
-            yield pa.RecordBatch.from_arrays([pa.array(a[ok]), pa.array(b[ok])], names=["a", "b"])
-
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(likely_members(docs.select("doc_id", "text").where("text is not null"), "doc_id", ids), "candidate-texts")
-    with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    with_b = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_b.mapInArrow(compare, "a long, b long")
+            found = []
+            for part, data, bounds in chunks(batch):
+                h, ranges = distinct_shingles(data, bounds, size)
+                columns = (part.column(c).to_pylist() for c in ("block", "a", "b"))
+                for k, (at, a, b) in enumerate(zip(*columns)):
+                    if at != block:
+                        block, sets = at, {}
+                    if b is None:
+                        sets.setdefault(a, []).append(h[ranges[k] : ranges[k + 1]].copy())
+                    elif any(similar(x, y, percent) for x in sets.get(a, ()) for y in sets.get(b, ())):
+                        found.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    return rows.repartition("block").sortWithinPartitions("block", F.col("b").asc_nulls_first()).mapInArrow(compare, "a long, b long")
+
+
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two ascending lists of distinct hashes reach the Jaccard similarity."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)) or not len(x):
+        return False
+    both = np.sort(np.concatenate([x, y]))
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def least_shared(percent: int) -> str:
+    """SQL for how many of their rarest shingles linked sets of n and xn shingles share.
+
+    Of either set, no more shingles than its size less the demanded overlap are missing in
+    the other. So the first k shared ones stand before that number plus k in both orders. Two
+    per cent of the smaller set are asked for, as far as the lists reach, and one at least.
+    """
+    need = f"ceil({percent} * (n + xn) / {100 + percent})"
+    reach = [f"{need} - ceil({percent} * {m} / 100) + 1" for m in ("n", "xn")]
+    return f"least(1 + floor(least(n, xn) / 50), {reach[0]}, {reach[1]})"
+
+
+def early(percent: int) -> str:
+    """SQL for whether a shared shingle can be among those that ``least_shared`` counts."""
+    need = f"ceil({percent} * (n + xn) / {100 + percent})"
+    return f"pos < n - {need} + {least_shared(percent)} and xpos < xn - {need} + {least_shared(percent)}"
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -219,7 +260,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         return (100 * F.col(n) >= percent * F.col(m)) & (100 * F.col(m) >= percent * F.col(n))
 
     led = lists.where((F.col("doc_id") != F.col("lead")) & sizes_fit("n", "lead_n"))
-    first_pairs = stored(led.select(F.least("doc_id", "lead").alias("a"), F.greatest("doc_id", "lead").alias("b")).distinct(), "pairs")
+    first_pairs = led.groupBy(F.least("doc_id", "lead").alias("a"), F.greatest("doc_id", "lead").alias("b")).agg(
+        F.min("lead").alias("family"), F.count("*").alias("lists"), F.min("n").alias("n")
+    )
+    first_pairs = stored(first_pairs.where(100 * F.col("lists") >= LEADER_PERCENT * F.col("n")).drop("lists", "n"), "pairs")
     links = stored(links.unionByName(linked(first_pairs, docs, size, percent)), "links")
 
     known = stored(components(links), "components")
@@ -227,11 +271,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     of_lead = known.select(F.col("id").alias("lead"), "component")
     lists = stored(lists.join(of_lead, "lead", "left").withColumn("lead_part", F.coalesce("component", "lead")).drop("component"), "lists")
     apart = lists.where("part <> lead_part").select("shingle", F.col("doc_id").alias("x"), F.col("n").alias("xn"), F.col("pos").alias("xpos"), F.col("part").alias("xpart"))
-    left = F.least(F.col("n") - F.col("pos"), F.col("xn") - F.col("xpos"))
-    pairs = apart.join(lists, "shingle").where(
-        (F.col("part") != F.col("xpart")) & sizes_fit("n", "xn") & (left * (100 + percent) >= percent * (F.col("n") + F.col("xn")))
+    once = (F.col("part") == F.col("lead_part")) | (F.col("doc_id") > F.col("x"))
+    meet = apart.join(lists, "shingle").where((F.col("part") != F.col("xpart")) & once & sizes_fit("n", "xn") & F.expr(early(percent)))
+    pairs = meet.groupBy(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).agg(
+        F.min("lead").alias("family"), F.count("*").alias("shared"), F.max(F.expr(least_shared(percent))).alias("needed")
     )
-    pairs = pairs.select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct().join(first_pairs, ["a", "b"], "left_anti")
+    pairs = pairs.where("shared >= needed").select("a", "b", "family").join(first_pairs, ["a", "b"], "left_anti")
     more = stored(linked(stored(pairs, "pairs"), docs, size, percent), "links")
     if not more.isEmpty():
         known = stored(components(links.unionByName(more)), "components")
