@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartframe.llm.tables import stored
+from chartframe.llm.tables import likely_members, stored
 from chartframe.llm.words import chunks, mix, prefix_hashes, ragged, string_hashes
 from chartframe.sources.tables import read_table
 
@@ -58,7 +58,7 @@ def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     starts = np.repeat(edges, parts) + step
     sizes = np.minimum(np.repeat(sizes, parts) - step, RUN)
     content = mix(string_hashes(sums, starts, starts + sizes + WINDOW - 1) + sizes.astype(np.uint64))
-    return owner[starts], starts, sizes, least[starts], content
+    return owner[starts], starts, sizes, mix(least[starts]), content
 
 
 def shared_minimizers(docs: DataFrame) -> np.ndarray:
@@ -142,7 +142,7 @@ def first_owners(rows: DataFrame) -> DataFrame:
     """Ranges of windows in distinct segments with the least id of a document that has them.
 
     ``rows`` has ``key``, ``content``, ``body``, ``least`` and ``most``: a segment, its bytes and the
-    ids of its documents. Returns ``key``, ``content``, ``at``, ``windows`` and ``first``, without
+    least and greatest id of documents that have it. Segments may repeat. Returns ``key``, ``content``, ``at``, ``windows`` and ``first``, without
     the ranges that no other document has.
     """
     names = ["key", "content", "at", "windows", "first", "most", "window"]
@@ -178,11 +178,18 @@ def first_owners(rows: DataFrame) -> DataFrame:
             n = len(text) - WINDOW + 1
             yield out([key[k]] * n, [content[k]] * n, range(n), [1] * n, [least[k]] * n, [most[k]] * n, [text[i : i + WINDOW] for i in range(n)])
 
+    def merged(key, content, body, least, most):
+        """One row for all copies of a segment, which follow one another."""
+        new = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (content[1:] != content[:-1])])
+        return [key[new], content[new], body[new], np.minimum.reduceat(least, new), np.maximum.reduceat(most, new)]
+
     def compare(batches):
         held, large = None, None
         for batch in batches:
+            if not len(batch):
+                continue
             columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "content", "body", "least", "most")]
-            held = columns if held is None else [np.concatenate(c) for c in zip(held, columns)]
+            held = merged(*(columns if held is None else [np.concatenate(c) for c in zip(held, columns)]))
             while len(held[0]):
                 if large is not None:
                     rest = int(np.searchsorted(held[0] != large, True)) if held[0][-1] != large else len(held[0])
@@ -202,7 +209,7 @@ def first_owners(rows: DataFrame) -> DataFrame:
             yield from settle(*held)
 
     kind = "key long, content long, at long, windows long, first long, most long, window binary"
-    found = stored(rows.repartition("key").sortWithinPartitions("key").mapInArrow(compare, kind), "window-owners")
+    found = stored(rows.repartition("key").sortWithinPartitions("key", "content").mapInArrow(compare, kind), "window-owners")
     single = found.where("window is not null")
     owners = single.groupBy("window").agg(F.min("first").alias("owner"))
     single = single.join(owners, "window").where("owner < most").withColumn("first", F.col("owner"))
@@ -255,11 +262,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=["key", "content", "id", "version", "start"])
 
     rows = docs.select("id", "text").mapInArrow(distinct, "key long, content long, body binary, least long, most long")
-    rows = rows.groupBy("key", "content").agg(F.first("body").alias("body"), F.min("least").alias("least"), F.max("most").alias("most"))
     owners = first_owners(rows)
     found = docs.select("id", "version", "text").mapInArrow(places, "key long, content long, id long, version long, start long")
     found = found.join(owners, ["key", "content"]).where("first < id").select("id", "version", (F.col("start") + F.col("at")).alias("start"), "windows")
     ranges = found.groupBy("id", "version").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
+    ranges = stored(ranges, "ranges")
 
     def cut(batches):
         for batch in batches:
@@ -281,8 +288,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 columns = [part.column("doc_id"), pa.array(np.diff(bounds)), pa.ListArray.from_arrays(pa.array(ranges.astype(np.int32)), spans), kept]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "spans", "kept"])
 
-    joined = docs.join(ranges, ["id", "version"], "left").select("doc_id", "text", "starts", "windows")
-    return joined.mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start:bigint,end:bigint>>, kept binary")
+    touched, whole = (likely_members(docs, "version", ranges.select("version"), others) for others in (False, True))
+    touched = touched.join(ranges, ["id", "version"], "left").select("doc_id", "text", "starts", "windows")
+    none = F.lit(None).cast("array<long>")
+    return touched.unionByName(whole.select("doc_id", "text", none.alias("starts"), none.alias("windows"))).mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start:bigint,end:bigint>>, kept binary")
 
 
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,12 +20,12 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def likely_members(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+def likely_members(df: DataFrame, key: str, keys: DataFrame, others: bool = False) -> DataFrame:
     """Rows of ``df`` whose ``key`` is in the one column of ``keys``, and a few others.
 
     The keys are hashed into a bitmap of fixed size (two megabytes), which is broadcast;
     false positives only cost work, so an exact join must follow. Its use is to keep the
-    bulk of a large table out of that join's shuffle.
+    bulk of a large table out of that join's shuffle. ``others`` gives the remaining rows instead.
     """
 
     def slot(c: Column) -> Column:
@@ -41,8 +41,8 @@ def likely_members(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     hit = F.shiftright(byte, 0).bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) > 0
     return (
         df.withColumn("_at", F.bitmap_bucket_number(slot(F.col(key))))
-        .join(F.broadcast(bits), F.col("_at") == F.col("_bucket"))
-        .where(hit)
+        .join(F.broadcast(bits), F.col("_at") == F.col("_bucket"), "left" if others else "inner")
+        .where(~F.coalesce(hit, F.lit(False)) if others else hit)
         .select(*df.columns)
     )
 
