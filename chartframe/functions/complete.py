@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 Model = Callable[[str], str]
 
@@ -22,7 +21,6 @@ def batch_complete(
     prompt: str,
     model_factory: Callable[[], Model],
     key: str = "request_id",
-    batch_size: int = 256,
 ) -> DataFrame:
     """(key, reply, error) per row of ``df``; a failing or null prompt yields an error."""
     key_type = df.schema[key].dataType.simpleString()
@@ -45,34 +43,23 @@ def batch_complete(
                     errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({key: pdf[key], "reply": replies, "error": errors})
 
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_size))
-    try:
-        out = df.select(key, prompt).mapInPandas(run, schema)
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
-    return out
+    return df.select(key, prompt).mapInPandas(run, schema)
 
 
 def keyword_table_model(keywords: dict[str, list[str]], tables: list[str]) -> Callable[[], Model]:
     """A deterministic offline stand-in for a table-choice model.
 
     It answers with the catalog table whose keywords occur most often in the
-    prompt (ties to catalog order), which lets the bulk path run end to end
+    prompt, its list of tables aside (ties to catalog order), which lets the bulk path run end to end
     without a hosted model.
     """
 
     def factory() -> Model:
         def answer(text: str) -> str:
-            low = text.lower()
+            low = text.replace(", ".join(tables), "").lower()
             scores = [(sum(1 for k in keywords.get(t, []) if k in low), -i, t) for i, t in enumerate(tables)]
             return max(scores)[2]
 
         return answer
 
     return factory
-
-
-def prompt_column(df: DataFrame, text) -> DataFrame:
-    return df.withColumn("prompt", text if not isinstance(text, str) else F.col(text))

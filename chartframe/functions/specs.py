@@ -66,7 +66,8 @@ def variant_string_array(v: Column, path: str) -> Column:
     """A JSON array of strings, or null when absent or holding other types."""
     field = F.try_variant_get(v, path, "variant")
     kind = F.schema_of_variant(field)
-    return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(v, path, "array<string>"))
+    values = F.try_variant_get(v, path, "array<string>")
+    return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & ~F.exists(values, lambda x: x.isNull()), values)
 
 
 def parse_spec(reply: Column, available: Column) -> Column:

@@ -1,8 +1,7 @@
 """Labelled feature samples: named measure tables, label resolution and class statistics.
 
 Samples carry a feature vector whose positions are named by ``feature_sets``.
-That lookup holds one row per dataset and is read on the driver (after a size
-check) because its names become output column names.
+That lookup holds one row per dataset and is read on the driver because its names become output column names.
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ from pyspark.sql.window import Window
 
 from chartframe.sources.tables import bounded_broadcast, read_table
 
-MAX_FEATURE_SETS = 1000
-
 
 def normalize_name(name: str) -> str:
     """Column name for a feature: lower case, runs of other characters as one '_', none at the ends."""
@@ -24,18 +21,11 @@ def normalize_name(name: str) -> str:
 
 
 def feature_names(feature_sets: DataFrame) -> dict[str, list[str]]:
-    """Dataset -> feature names in vector order, from the (small, checked) lookup."""
-    rows = feature_sets.select("dataset", "feature_names").limit(MAX_FEATURE_SETS + 1).collect()
-    if len(rows) > MAX_FEATURE_SETS:
-        raise ValueError("feature_sets is larger than a lookup should be")
+    """Dataset -> feature names in vector order, from the lookup."""
+    rows = feature_sets.select("dataset", "feature_names").collect()
     return {r.dataset: list(r.feature_names) for r in rows}
 
 
-def n_classes(feature_sets: DataFrame) -> dict[str, int]:
-    rows = feature_sets.select("dataset", "n_classes").limit(MAX_FEATURE_SETS + 1).collect()
-    return {r.dataset: r.n_classes for r in rows}
-
-
 def expand_features(df: DataFrame, vector: str, names: list[str], keep: list[str]) -> DataFrame:
     """One double column per vector position; short vectors give null, extra elements are ignored."""
     cols = [F.get(F.col(vector), i).cast("double").alias(normalize_name(n)) for i, n in enumerate(names)]
@@ -338,3 +328,23 @@ def predict_missing_classes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("target").isNotNull()
     )
     return nearest_class(labelled, clean, names)
+
+
+def dataset_column_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature dataset as column arrays, one page per source file.
+
+    Samples stand in ascending order of ``sample_id``. Features bind by position: a short vector
+    gives null for the missing ones, extra elements are ignored. Datasets without feature names
+    are left out.
+    """
+    sets = read_table(spark, data_dir, "feature_sets").select("dataset", F.col("feature_names").alias("names"))
+    samples = read_table(spark, data_dir, "feature_samples").select("dataset", "source_file", F.struct("sample_id", "features").alias("sample"))
+    pages = samples.join(sets, "dataset", "left_semi").groupBy("dataset", "source_file").agg(F.sort_array(F.collect_list("sample")).alias("samples"))
+    value = lambda i: F.transform("samples", lambda s: F.get(s["features"], i))
+    return pages.join(sets, "dataset").select(
+        "dataset",
+        "source_file",
+        "names",
+        F.col("samples.sample_id").alias("sample_ids"),
+        F.transform("names", lambda _, i: value(i)).alias("values"),
+    )

@@ -168,15 +168,19 @@ def year_growth(panel: DataFrame) -> DataFrame:
 
 
 def rank_by_year(panel: DataFrame) -> DataFrame:
-    """Row number, rank, dense rank and quartile of each country within its year."""
+    """Row number, rank, dense rank and quartile of each country within its year.
+
+    Equal values share their ranks; the row number and quartile then follow the name.
+    """
+    by_value = Window.partitionBy("Year").orderBy(F.col("GDPPerCapita").desc())
     w = Window.partitionBy("Year").orderBy(F.col("GDPPerCapita").desc(), F.col("Country").asc())
     return panel.select(
         "Country",
         "Year",
         "GDPPerCapita",
         F.row_number().over(w).alias("rn"),
-        F.rank().over(w).alias("rnk"),
-        F.dense_rank().over(w).alias("drnk"),
+        F.rank().over(by_value).alias("rnk"),
+        F.dense_rank().over(by_value).alias("drnk"),
         F.ntile(4).over(w).alias("quartile"),
     )
 

@@ -18,15 +18,12 @@ from chartframe.operators.payloads import channel_of
 from chartframe.sources.chart_catalog import CATALOG_TABLES, catalog_tables
 from chartframe.sources.tables import read_table
 
-MAX_KEYWORDS = 2000
 MAX_INSTRUCTION_CHARS = 2000
 
 
 def keyword_lists(keywords: DataFrame) -> dict[str, list[str]]:
-    """Table -> keywords, from the routing lookup (size-checked)."""
-    rows = keywords.select("keyword", "table_name").limit(MAX_KEYWORDS + 1).collect()
-    if len(rows) > MAX_KEYWORDS:
-        raise ValueError(f"more than {MAX_KEYWORDS} routing keywords; routing expects a small lookup")
+    """Table -> keywords, from the routing lookup."""
+    rows = keywords.select("keyword", "table_name").collect()
     out: dict[str, list[str]] = {}
     for r in rows:
         out.setdefault(r.table_name, []).append(r.keyword)
@@ -360,9 +357,8 @@ def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(empty, 1)).alias("empty_instructions"),
         F.count("_ok").alias("charted"),
     )
-    span = F.floor(
-        (F.unix_micros(F.col("last_at").cast("timestamp")) - F.unix_micros(F.col("first_at").cast("timestamp"))) / 1_000_000
-    ).cast("bigint")
+    # Subtracting times without a zone is not affected by clock changes.
+    span = F.expr("cast(cast(last_at - first_at as interval second) as bigint)")
     return out.select(
         "session_id", "requests", "table_flow", "dataset_flow", "first_at", "last_at",
         span.alias("span_seconds"), "empty_instructions", "charted",

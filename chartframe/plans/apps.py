@@ -14,7 +14,6 @@ from chartframe.functions import specs as S
 from chartframe.functions.complete import batch_complete, keyword_table_model
 from chartframe.operators import replies as R
 from chartframe.operators import requests as Q
-from chartframe.operators.payloads import to_column_arrays
 from chartframe.plans import sql as plans_sql
 from chartframe.session import cut_lineage, fresh_path
 from chartframe.sources.catalog import ddl_type
@@ -26,6 +25,9 @@ SQL_TEMPLATE = (
     "name contains Label first when the chart needs a label, and sort the rows.\n"
     "Request: {instruction}\nTable definition:\n{table_definition}\n"
 )
+#: Rows of a dataset that one page of column arrays holds.
+PAGE_ROWS = 1000
+
 TABLE_TEMPLATE = (
     "Pick the one table that best answers the request. Reply with the table name only.\n"
     "Request: {instruction}\nTables: {tables}\n"
@@ -86,29 +88,15 @@ def chart_request_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dataset_pages(table: DataFrame, key: str, page_rows: int = 1000) -> DataFrame:
-    """A whole dataset as column arrays in pages of at most ``page_rows`` rows, ordered by ``key``.
-
-    Pages replace one unbounded row per dataset: each page is a bounded group.
-    """
-    ranked = table.withColumn("_page", F.floor(F.col(key) / F.lit(page_rows)))
-    cols = [c for c in table.columns if c != key]
-    return to_column_arrays(ranked, ["_page"], [key], cols).withColumnRenamed("_page", "page")
-
-
 def dataset_app_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per dataset-flow request: chosen dataset, its column-array pages, options and bound points."""
+    """Per dataset-flow request: chosen dataset, the number of its pages, options and bound points."""
     requests = read_table(spark, data_dir, "chart_requests").where(F.col("app") == "dataset_flow")
     replies = read_table(spark, data_dir, "model_replies")
     tables = catalog_tables(spark, data_dir)
     chosen = Q.resolve_tables(R.stage_final(replies, "table")).join(requests.select("request_id"), "request_id")
-    key_of = {name: df.columns[0] for name, df in tables.items()}
     page_counts = None
     for name, df in tables.items():
-        pages = dataset_pages(df, key_of[name]) if df.schema[key_of[name]].dataType.typeName() == "long" else None
-        if pages is None:
-            continue
-        counted = pages.agg(F.count(F.lit(1)).alias("pages")).select(F.lit(name).alias("table_name"), "pages")
+        counted = df.agg(F.ceil(F.count("*") / PAGE_ROWS).alias("pages")).select(F.lit(name).alias("table_name"), "pages")
         page_counts = counted if page_counts is None else page_counts.unionByName(counted)
     routed = chosen.where(F.col("status") == "ok").select("request_id", "table_name")
     series = Q.bound_series(R.stage_final(replies, "options"), routed)

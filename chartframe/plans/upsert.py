@@ -1,11 +1,11 @@
 """Keyed upserts of the clean panel, kept restartable without a table format.
 
 The panel table lives below a root folder as immutable Parquet versions plus a
-small commit log (Parquet, append-only) naming each version's folder and the
-download batches merged into it. A version is visible once its log rows are
-committed, so a stop at any point leaves the last committed version intact; a
-rerun reads the log, skips merged batches and resumes with the first unmerged
-one. Nothing is ever deleted: an interrupted attempt leaves an unreferenced
+small commit log (Parquet, append-only) naming each version's folder, the
+download batches merged into it and how many cells each had. A version is visible
+once its log rows are committed, so a stop at any point leaves the last committed
+version intact. A rerun reads the log and merges every batch that is new or has
+more cells than were merged, such as late ones. Nothing is ever deleted: an interrupted attempt leaves an unreferenced
 folder behind.
 
 Merging is ``max_by`` on (fetched_at, obs_id) per (indicator, country, year),
@@ -30,7 +30,7 @@ STATE_SCHEMA = (
     "indicator_code string, Country string, Year int, value double, fetched_at timestamp_ntz, "
     "batch_id bigint, obs_id bigint"
 )
-LOG_SCHEMA = "version bigint, path string, batch_id bigint"
+LOG_SCHEMA = "version bigint, path string, batch_id bigint, cells bigint"
 
 
 class PanelStore:
@@ -56,10 +56,11 @@ class PanelStore:
         return None if row is None else (row.version, row.path)
 
     def merged_batches(self) -> DataFrame:
+        """Batches merged so far, with the most cells that one merge had of each."""
         log = self._log()
         if log is None:
-            return self.spark.createDataFrame([], "batch_id bigint")
-        return log.where(F.col("batch_id").isNotNull()).select("batch_id").distinct()
+            return self.spark.createDataFrame([], "batch_id bigint, cells bigint")
+        return log.where(F.col("batch_id").isNotNull()).groupBy("batch_id").agg(F.max("cells").alias("cells"))
 
     def table(self, head: tuple[int, str] | None = None) -> DataFrame:
         """Rows of the latest committed version (or of ``head`` when the caller read it)."""
@@ -68,25 +69,21 @@ class PanelStore:
             return self.spark.createDataFrame([], STATE_SCHEMA)
         return self.spark.read.schema(STATE_SCHEMA).parquet(head[1])
 
-    def merge(self, cells: DataFrame, batch_ids: DataFrame | None, version: int | None = None) -> int:
-        """Upsert cleaned cells; commit the new version with the batch ids it covers."""
+    def merge(self, cells: DataFrame) -> int:
+        """Upsert cleaned cells; commit the new version with the batches it covers."""
         head = self.head()
-        current = -1 if head is None else head[0]
-        version = current + 1 if version is None else version
+        version = 0 if head is None else head[0] + 1
         merged = keep_latest(self.table(head).select(*STATE_COLUMNS).unionByName(cells.select(*STATE_COLUMNS)))
         path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
         merged.select(*STATE_COLUMNS).write.mode("errorifexists").parquet(path)
-        if batch_ids is None:
-            batch_ids = self.spark.createDataFrame([(None,)], "batch_id bigint")
-        batch_ids.select(
-            F.lit(version).cast("bigint").alias("version"), F.lit(path).alias("path"), F.col("batch_id").cast("bigint")
+        covered = cells.groupBy("batch_id").agg(F.count("*").alias("cells"))
+        # The row without a batch commits the version even if no cell was clean.
+        covered = covered.unionByName(self.spark.createDataFrame([(None, 0)], "batch_id bigint, cells bigint"))
+        covered.select(
+            F.lit(version).cast("bigint").alias("version"), F.lit(path).alias("path"), F.col("batch_id").cast("bigint"), "cells"
         ).coalesce(1).write.mode("append").parquet(self.log_path)
         return version
 
-    def committed(self, version: int) -> bool:
-        log = self._log()
-        return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
-
 
 def upsert_batches(
     spark: SparkSession, cells: DataFrame, store: PanelStore, round_format: str = "yyyy-MM"
@@ -99,9 +96,10 @@ def upsert_batches(
     The cleaned cells are staged once, partitioned by round, so each round
     reads only its own partition.
     """
-    firsts = cells.groupBy("batch_id").agg(F.min("fetched_at").alias("_first"))
-    rounds = firsts.select("batch_id", F.date_format("_first", round_format).alias("_round"))
-    pending = rounds.join(store.merged_batches(), "batch_id", "left_anti")
+    firsts = cells.groupBy("batch_id").agg(F.min("fetched_at").alias("_first"), F.count("*").alias("_cells"))
+    rounds = firsts.select("batch_id", F.date_format("_first", round_format).alias("_round"), "_cells")
+    done = store.merged_batches()
+    pending = rounds.join(done, (rounds.batch_id == done.batch_id) & (rounds._cells <= done.cells), "left_anti").drop("_cells")
     order = [r._round for r in pending.select("_round").distinct().orderBy("_round").toLocalIterator()]
     if not order:
         return store.table().select(*STATE_COLUMNS[:-1])
@@ -114,7 +112,7 @@ def upsert_batches(
     )
     for rnd in order:
         part = staged.where(F.col("_round") == rnd)
-        store.merge(part.drop("_round"), part.select("batch_id").distinct())
+        store.merge(part.drop("_round"))
     return store.table().select(*STATE_COLUMNS[:-1])
 
 

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from chartframe.functions.columns import column
 
@@ -26,17 +27,21 @@ def save_table(df: DataFrame, name: str) -> tuple[DataFrame, bool]:
     """Create table ``name`` from ``df`` only if no table of that name exists.
 
     An existing table is never refreshed or overwritten; its rows are returned.
-    New tables get a fresh storage folder below the warehouse, so a folder left
-    by an earlier, unregistered run can never collide. Returns the table's rows
-    and whether this call wrote it.
+    The table is a managed one, unless an earlier run has left a folder under its name
+    that no catalog knows; Spark refuses to reuse that, so the rows then go to a new
+    folder beside it. Returns the table's rows and whether this call wrote it.
     """
     spark = df.sparkSession
     existing = persistent_table(spark, name)
     if existing is not None:
         return spark.table(existing), False
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    location = f"{warehouse}/{name.lower()}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("ignore").option("path", location).saveAsTable(name)
+    try:
+        df.write.saveAsTable(name)
+    except AnalysisException as e:
+        if e.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        df.write.option("path", f"{warehouse}/{name.lower()}-{uuid.uuid4().hex[:12]}").saveAsTable(name)
     return spark.table(persistent_table(spark, name)), True
 
 
@@ -77,6 +82,8 @@ def ddl_type(dt: T.DataType) -> str:
     return dt.simpleString().upper()
 
 
+#: Estimated distinct values up to which an approximate profile counts exactly.
+FEW_VALUES = 100
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -86,14 +93,20 @@ def describe_table(df: DataFrame, approx: bool = False, rsd: float = 0.02) -> Da
     All figures come from a single aggregation pass over the table; the wide
     result row is turned into one row per column with ``inline``. With
     ``approx`` the distinct count is a HyperLogLog++ estimate (relative
-    standard deviation ``rsd``), which keeps the pass cheap on large tables.
+    standard deviation ``rsd``), which keeps the pass cheap on large tables. A pass
+    before it finds the columns of few values, which are then counted exactly.
     """
+    names = df.columns
+    few = set(range(len(names)))
+    if approx and names:
+        sizes = df.agg(*(F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"d{i}") for i, c in enumerate(names))).first()
+        few = {i for i in few if sizes[i] <= FEW_VALUES}
     aggs = []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
         aggs.append((F.count(F.lit(1)) - F.count(c)).alias(f"n{i}"))
         aggs.append(
-            (F.approx_count_distinct(c, rsd) if approx else F.count_distinct(c)).alias(f"d{i}")
+            (F.count_distinct(c) if i in few else F.approx_count_distinct(c, rsd)).alias(f"d{i}")
         )
         if isinstance(f.dataType, _NUMERIC):
             aggs.append(F.min(c).cast("double").alias(f"lo{i}"))

@@ -142,7 +142,8 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a CSV folder with one header line per file and no index column."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode(mode).options(header=True, escape='"', **spaces).csv(path)
 
 
 # ---------------------------------------------------------------------------

@@ -1,14 +1,16 @@
 """Panel downloads as a stream: clean each micro-batch, quarantine failures, upsert the table.
 
-Each micro-batch is merged into a :class:`PanelStore` as the version named by
-its epoch. Before merging, the store is asked whether that epoch is already
-committed, so a batch replayed after a restart is skipped; together with the
-checkpointed source offsets this gives exactly-once results. Late cells carry
-their own ``fetched_at`` and lose to newer cells already in the table.
+Each micro-batch is merged into a :class:`PanelStore` as its next version. Merging
+the same cells twice changes nothing, so a batch replayed after a restart is merged
+again, and a new stream can go on with a table that has versions already. Late cells
+carry their own ``fetched_at`` and lose to newer cells already in the table.
+Quarantined rows carry their epoch and attempt; ``quarantined`` reads one attempt each.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def stream_panel(
     checkpoint: str,
     quarantine: str,
     glob: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ):
     """Start the stream (available-now trigger) and return the query handle."""
     cells = (
@@ -55,11 +57,10 @@ def stream_panel(
     )
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if store.committed(epoch):
-            return
         clean, bad = split_cleaned(batch, entities)
-        bad.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(quarantine)
-        store.merge(clean, batch.select("batch_id").distinct(), version=epoch)
+        marked = bad.withColumns({"epoch": F.lit(epoch).cast("long"), "attempt": F.lit(uuid.uuid4().hex)})
+        marked.write.mode("append").parquet(quarantine)
+        store.merge(clean)
 
     return (
         cells.writeStream.foreachBatch(apply)
@@ -69,6 +70,13 @@ def stream_panel(
     )
 
 
+def quarantined(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Quarantined rows of one stream, each once even if its batch was replayed."""
+    rows = spark.read.parquet(quarantine)
+    attempts = rows.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(attempts, ["epoch", "attempt"], "left_semi").drop("attempt")
+
+
 def panel_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the download table as a stream into a keyed panel table; return the final table."""
     base = root or fresh_path(spark, "panel_stream")

@@ -60,7 +60,7 @@ def finish_stats(sums: DataFrame) -> DataFrame:
 
 def stream_reply_stats(
     spark: SparkSession, source_dir: str, result: VersionedResult, checkpoint: str, glob: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ):
     calls = (
         spark.readStream.schema(REPLY_SCHEMA)

@@ -29,7 +29,7 @@ REQUEST_SCHEMA = T.StructType(
 
 def stream_routing(
     spark: SparkSession, source_dir: str, keywords: dict[str, list[str]], sink: str, checkpoint: str,
-    glob: str = "*.parquet", files_per_batch: int = 1,
+    glob: str = "*.parquet", files_per_batch: int = 1000,
 ):
     requests = (
         spark.readStream.schema(REQUEST_SCHEMA)
