@@ -1,7 +1,7 @@
 """Removing passages that an earlier document already has.
 
 A byte goes if a string of 50 bytes that covers it also starts in a document with a smaller id.
-Every such window is filed under its minimizer, the 16-byte string in it with the least hash.
+Every such window is filed under its minimizer, the 24-byte string in it with the least hash.
 Equal windows have the same minimizer, and neighbours mostly share theirs, so runs of them
 travel together as one segment. Segments under minimizers of a single document are left out.
 
@@ -24,7 +24,7 @@ from chartframe.sources.tables import read_table
 
 #: Bytes of a window, and of the string in it that names its group.
 WINDOW = 50
-MINIMIZER = 16
+MINIMIZER = 24
 #: Most windows of one segment.
 RUN = 64
 #: Bits of the map of minimizers that occur in several documents (16 MB).
