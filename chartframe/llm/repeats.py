@@ -94,8 +94,8 @@ def sorted_suffixes(texts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
     """
     n = len(texts)
     symbols = np.where(np.arange(texts.shape[1], 0, -1) <= lengths[:, None], texts.astype(np.uint16) + 1, 0).astype(np.uint16)
-    before, owner, size = symbols[:, -1].copy(), np.arange(n, dtype=np.int32), np.zeros(n, np.uint8)
-    last = np.arange(n)
+    before, suffix = symbols[:, -1].copy(), np.arange(n, dtype=np.int32) << 7  # text number and suffix length
+    last, ended = np.arange(n), int(np.count_nonzero(before == 0))
     for j in range(1, texts.shape[1] + 1):
         last = last[before[last] > 0]
         if not len(last):
@@ -103,20 +103,21 @@ def sorted_suffixes(texts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
         order = np.argsort(before, kind="stable")
         place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order), dtype=np.int32)
-        to = n + place[last] - np.count_nonzero(before == 0)
-        who = owner[last]
+        to = n + place[last] - ended
+        who = suffix[last] >> 7
         old = np.ones(len(before) + len(last), bool)
         old[to] = False
         following = symbols[who, -j - 1] if j < texts.shape[1] else np.zeros(len(who), np.uint16)
+        ended += int(np.count_nonzero(following == 0))
         merged = []
-        for have, new in ((before, following), (owner, who), (size, j)):
+        for have, new in ((before, following), (suffix, who << 7 | j)):
             both = np.empty(len(old), have.dtype)
             both[old] = have
             both[to] = new
             merged.append(both)
-        before, owner, size = merged
+        before, suffix = merged
         last = to
-    return owner, size
+    return suffix >> 7, suffix & 127
 
 
 def least_owners(texts: list[bytes], least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +158,11 @@ def first_owners(rows: DataFrame) -> DataFrame:
         same = np.zeros(len(key) + 1, bool)
         same[1:-1] = key[1:] == key[:-1]
         group = same[1:] | same[:-1]
-        one = np.flatnonzero(~group & (least < most))
+        begins = np.flatnonzero(~same[:-1])
+        if len(begins):  # what only one document has stays
+            shared = np.minimum.reduceat(least, begins) < np.maximum.reduceat(most, begins)
+            group &= np.repeat(shared, np.diff(np.r_[begins, len(key)]))
+        one = np.flatnonzero(~(same[1:] | same[:-1]) & (least < most))
         yield out(key[one], content[one], np.zeros(len(one)), counts[one], least[one], most[one])
         rows = np.flatnonzero(group)
         if not len(rows):
