@@ -28,7 +28,7 @@ from chartframe.llm.words import LOWER, chunks, distinct_shingles, mix, prefix_h
 from chartframe.sources.tables import read_table
 
 #: A shingle is frequent if it makes up this share of all shingles, so at most its inverse are
-#: (32 MB of hashes), and it occurs this often at least.
+#: (20 MB), and it occurs this often at least.
 FREQUENT_SHARE = 2.5e-7
 FREQUENT_LEAST = 10
 #: Sets up to this size are kept whole and may be joined by subsets.
@@ -56,39 +56,35 @@ def subset_count(n: int, percent: int) -> int:
     return sum(len(list(combinations(range(n), n - o))) for o in subset_sizes(n, percent))
 
 
-def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """Sorted hashes of the shingles that make up at least ``FREQUENT_SHARE`` of the corpus.
+def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that make up at least ``FREQUENT_SHARE`` of the corpus, and how frequent they are.
 
-    Batches report what is frequent in them; a shingle that is frequent overall is so in some
-    batch. The answer only orders shingles, so a borderline miss costs time, not links.
+    Every shingle of every text is counted under the upper half of its hash. Returns the sorted
+    halves and the binary logarithms of their counts. The answer only orders shingles, so two
+    that share a half cost time, not links.
     """
 
     def count(batches):
         for batch in batches:
-            found = []
+            found = [np.zeros(0, np.uint64)]
             for _, data, bounds in chunks(batch):
                 data = LOWER[data]
                 starts, ends, ranges = word_bounds(data, bounds)
-                found.append(shingle_hashes(string_hashes(prefix_hashes(data), starts, ends), ranges, size)[0])
-            h = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
-            first = np.flatnonzero(np.r_[True, h[1:] != h[:-1]]) if len(h) else np.zeros(0, np.int64)
-            n = np.diff(np.r_[first, len(h)])
-            many = n >= max(2, FREQUENT_SHARE / 2 * len(h))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.r_[h[first][many].view(np.int64), 0]), pa.array(np.r_[n[many], 0]), pa.array(np.r_[np.zeros(many.sum(), np.int64), len(h)])],
-                names=["shingle", "n", "total"],
-            )
-
-    seen = docs.select("text").mapInArrow(count, "shingle long, n long, total long").groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    seen = stored(seen, "shingle-counts")
-    total = seen.agg(F.sum("total")).first()[0] or 0
-    rows = seen.where(F.col("n") >= max(FREQUENT_LEAST, FREQUENT_SHARE * total)).select("shingle").toPandas()
-    return np.sort(rows["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
+                found.append(shingle_hashes(string_hashes(prefix_hashes(data), starts, ends), ranges, size)[0] >> np.uint64(32))
+            half, n = np.unique(np.concatenate(found), return_counts=True)
+            # The row of -1 counts all shingles.
+            yield pa.RecordBatch.from_arrays([pa.array(np.r_[half.astype(np.int64), -1]), pa.array(np.r_[n, n.sum()].astype(np.int64))], names=["half", "n"])
+
+    seen = docs.select("text").mapInArrow(count, "half long, n long").groupBy("half").agg(F.sum("n").alias("n"))
+    seen = stored(seen.where(F.col("n") >= FREQUENT_LEAST), "shingle-counts")
+    total = seen.where("half = -1").agg(F.sum("n")).first()[0] or 0
+    rows = seen.where((F.col("half") >= 0) & (F.col("n") >= FREQUENT_SHARE * total)).toPandas().sort_values("half")
+    return rows["half"].to_numpy(dtype=np.uint32), np.log2(rows["n"].to_numpy(dtype=float)).astype(np.uint8)
 
 
 def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document the size and fingerprint of its shingle set, and its rarest shingles."""
-    frequent = frequent_shingles(docs, size)
+    frequent, level = frequent_shingles(docs, size)
 
     def build(batches):
         for batch in batches:
@@ -101,10 +97,12 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     total = np.zeros(len(h) + 1, np.uint64)
                     np.cumsum(mix(h + np.uint64(salt)), out=total[1:])
                     prints.append((total[ranges[1:]] - total[ranges[:-1]]).view(np.int64))
-                common = np.zeros(len(h), bool)
+                common = np.zeros(len(h), np.int64)
                 if len(frequent):
-                    common = frequent[np.minimum(np.searchsorted(frequent, h), len(frequent) - 1)] == h
-                h = h[np.argsort(owner * 2 + common, kind="stable")]
+                    half = (h >> np.uint64(32)).astype(np.uint32)
+                    at = np.minimum(np.searchsorted(frequent, half), len(frequent) - 1)
+                    common = np.where(frequent[at] == half, level[at], 0)
+                h = h[np.argsort(owner * 64 + common, kind="stable")]
                 keep = np.where(n <= SUBSET_LIMIT, n, n - -(-percent * n // 100) + 1)
                 values = h[ragged(ranges[:-1], keep)].view(np.int64)
                 rarest = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(keep)].astype(np.int32)), pa.array(values))
