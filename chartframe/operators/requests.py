@@ -8,12 +8,15 @@ no join or shuffle at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartframe.functions import specs as S
 from chartframe.functions.columns import column
 from chartframe.operators import replies as R
+from chartframe.operators.features import normalize_name
 from chartframe.operators.payloads import channel_of
 from chartframe.sources.chart_catalog import CATALOG_TABLES, catalog_tables
 from chartframe.sources.tables import read_table
@@ -30,12 +33,12 @@ def keyword_lists(keywords: DataFrame) -> dict[str, list[str]]:
     return out
 
 
-def route(requests: DataFrame, keywords: dict[str, list[str]], tables: list[str] = CATALOG_TABLES) -> DataFrame:
+def route(requests: DataFrame, keywords: dict[str, list[str]], tables: list[str] = CATALOG_TABLES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Exactly one table per request, by the number of its keywords found in the text.
 
     Matching is by substring on the lower-cased instruction (null counts as
     empty), so unspaced Japanese text works too. Ties and zero scores go to the
-    earliest table in catalog order.
+    earliest table in catalog order. ``keep`` names more columns to return.
     """
     text = F.lower(F.coalesce(F.col("instruction"), F.lit("")))
     scores = []
@@ -44,12 +47,12 @@ def route(requests: DataFrame, keywords: dict[str, list[str]], tables: list[str]
         score = sum(hits[1:], hits[0]) if hits else F.lit(0)
         scores.append(F.struct(score.cast("bigint").alias("score"), F.lit(-i).alias("_rank"), F.lit(t).alias("table_name")))
     best = F.greatest(*scores) if len(scores) > 1 else scores[0]
-    return requests.select("request_id", best.alias("_b")).select(
-        "request_id", F.col("_b.table_name").alias("table_name"), F.col("_b.score").alias("score")
+    return requests.select("request_id", *keep, best.alias("_b")).select(
+        "request_id", *keep, F.col("_b.table_name").alias("table_name"), F.col("_b.score").alias("score")
     )
 
 
-def validate(requests: DataFrame, max_chars: int = MAX_INSTRUCTION_CHARS) -> DataFrame:
+def validate(requests: DataFrame, max_chars: int = MAX_INSTRUCTION_CHARS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned instruction, its length in code points and the reason it cannot be sent."""
     clean = S.clean_text(F.col("instruction"))
     chars = F.char_length(clean).cast("int")
@@ -58,7 +61,7 @@ def validate(requests: DataFrame, max_chars: int = MAX_INSTRUCTION_CHARS) -> Dat
         .when(chars == 0, "empty")
         .when(chars > max_chars, "too_long")
     )
-    return requests.select("request_id", clean.alias("clean"), chars.alias("chars"), problem.alias("problem"))
+    return requests.select("request_id", *keep, clean.alias("clean"), chars.alias("chars"), problem.alias("problem"))
 
 
 def resolve_tables(finals: DataFrame, tables: list[str] = CATALOG_TABLES) -> DataFrame:
@@ -203,7 +206,7 @@ def recommend(routed: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     n_m = F.size("_m")
     never_negative = F.coalesce(F.get("_m", 0)["min_value"], F.lit(0.0)) >= 0
-    few_labels = F.coalesce(F.col("_l")["distinct_count"], F.lit(0)) <= 8
+    few_labels = F.col("_l").isNotNull() & (F.col("_l")["distinct_count"] <= 8)
     rule = (
         F.when(n_m == 0, F.lit(None).cast("string"))
         .when(F.col("_l").isNull() & (n_m >= 2), "ScatterChart")
@@ -219,9 +222,12 @@ def recommend(routed: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def placeholder_names(data: Column) -> Column:
-    """Column names in a series placeholder such as ' data_a, b ': trimmed, one 'data_' removed."""
-    body = F.regexp_replace(S.trim_reply(data), "^data_", "")
-    return F.transform(F.split(body, ","), lambda n: S.trim_reply(n))
+    """Normal column names in a series placeholder such as 'data_petal span (mm), Hue'.
+
+    Each name loses its outer white space and one 'data_' before it.
+    """
+    plain = lambda n: F.regexp_replace(F.lower(F.regexp_replace(S.trim_reply(n), "^data_", "")), "[^a-z0-9]+", "_")
+    return F.transform(F.split(data, ","), lambda n: F.btrim(plain(n), F.lit("_")))
 
 
 def bound_series(option_finals: DataFrame, routed: DataFrame) -> DataFrame:
@@ -237,28 +243,34 @@ def bound_series(option_finals: DataFrame, routed: DataFrame) -> DataFrame:
     return named.join(routed.select("request_id", "table_name"), "request_id")
 
 
-def bind_points(series: DataFrame, tables: dict[str, DataFrame], salt: int = 64) -> DataFrame:
+def bindable(series: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    """The series of one table whose names are all columns of it."""
+    known = F.array(*[F.lit(normalize_name(c)) for c in columns])
+    return series.where((F.col("table_name") == table) & (F.size(F.array_except("names", known)) == 0))
+
+
+def bind_points(series: DataFrame, tables: dict[str, DataFrame], keys: dict[str, list[str]] | None = None) -> DataFrame:
     """One point per (request, bound series, table row).
 
-    The output is inherently series x rows, so each table is spread over
-    ``salt`` slices by a hash of its rows and every series is copied to each
-    slice: the equi-join on (table, slice) never lands one table in one task.
+    ``row_key`` joins a table's ``keys`` with a space; by default it is the first column. The
+    output is inherently series x rows, so each table is spread over as many slices as the
+    session has shuffle partitions and every series is copied to each slice: the equi-join on
+    the slice never lands one table in one task.
     """
     out = None
     for name, df in tables.items():
         cols = df.columns
-        first = cols[0]
+        slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         vals = F.map_from_arrays(
-            F.array(*[F.lit(c) for c in cols]), F.array(*[column(c).try_cast("double") for c in cols])
+            F.array(*[F.lit(normalize_name(c)) for c in cols]), F.array(*[column(c).try_cast("double") for c in cols])
         )
         rows = df.select(
-            column(first).cast("string").alias("row_key"),
+            F.concat_ws(" ", *[column(c).cast("string") for c in (keys or {}).get(name, cols[:1])]).alias("row_key"),
             vals.alias("_vals"),
-            F.pmod(F.xxhash64(*[column(c) for c in cols]), F.lit(salt)).cast("int").alias("_slice"),
+            F.pmod(F.xxhash64(*[column(c) for c in cols]), F.lit(slices)).cast("int").alias("_slice"),
         )
-        valid = F.forall("names", lambda n: F.array_contains(F.array(*[F.lit(c) for c in cols]), n))
-        ser = series.where((F.col("table_name") == name) & valid).select(
-            "request_id", "series_index", "names", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("_slice")
+        ser = bindable(series, name, cols).select(
+            "request_id", "series_index", "names", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("_slice")
         )
         part = ser.join(rows, "_slice").select(
             "request_id",
@@ -270,6 +282,24 @@ def bind_points(series: DataFrame, tables: dict[str, DataFrame], salt: int = 64)
     return out
 
 
+def dataset_options(routed: DataFrame, option_finals: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Options documents with data placeholders: a scatter series of the table's first two measures.
+
+    Top-level keys of a reply that is one JSON object replace the defaults of that name.
+    """
+    drawn = []
+    for name, df in tables.items():
+        numeric = [f.name for f in df.schema.fields if _kind(f.dataType.simpleString()) == "numeric" and f.name != "sample_id"]
+        drawn += [F.lit(name), F.lit(json.dumps([{"symbolSize": 20, "data": "data_" + ",".join(numeric[:2]), "type": "scatter"}]))]
+    replies = option_finals.select("request_id", F.try_variant_get(S.json_object(F.col("reply")), "$", "map<string,variant>").alias("given"))
+    given = F.coalesce("given", F.create_map().cast("map<string,variant>"))
+    empty = F.parse_json(F.lit("{}"))
+    default = F.create_map(F.lit("xAxis"), empty, F.lit("yAxis"), empty, F.lit("series"), F.parse_json(F.create_map(*drawn)[F.col("table_name")]))
+    rows = routed.select("request_id", "table_name").join(replies, "request_id", "left").withColumn("given", given)
+    merged = F.map_concat(F.map_filter(default, lambda k, v: ~F.map_contains_key("given", k)), "given")
+    return rows.select("request_id", "table_name", F.to_json(merged, {"ignoreNullFields": "false"}).alias("options"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the data folder
 
@@ -312,8 +342,9 @@ def request_validation(spark: SparkSession, data_dir: str, quarantine_dir: str |
 
 def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests whose instruction can be sent to a model, with the cleaned text."""
-    checked = validate(_requests(spark, data_dir)).where(F.col("problem").isNull())
-    return _requests(spark, data_dir).join(checked.select("request_id", "clean"), "request_id")
+    requests = _requests(spark, data_dir)
+    kept = tuple(c for c in requests.columns if c != "request_id")
+    return validate(requests, keep=kept).where(F.col("problem").isNull()).drop("chars", "problem")
 
 
 def resolve_table_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,8 +365,8 @@ def chart_channel_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = _requests(spark, data_dir)
-    routed = route_requests(spark, data_dir).join(requests.select("request_id", "instruction", "columns"), "request_id")
+    keywords = keyword_lists(read_table(spark, data_dir, "route_keywords"))
+    routed = route(_requests(spark, data_dir), keywords, keep=("instruction", "columns"))
     profiles = table_profiles(catalog_tables(spark, data_dir))
     return recommend(routed, profiles)
 
@@ -389,4 +420,11 @@ def chart_type_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bind_series_points(spark: SparkSession, data_dir: str) -> DataFrame:
     series = bound_series(R.stage_final(_replies(spark, data_dir), "options"), route_requests(spark, data_dir))
-    return bind_points(series, catalog_tables(spark, data_dir))
+    return bind_points(series, catalog_tables(spark, data_dir), {"country_panel": ["Country", "Year"]})
+
+
+def dataset_options_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Options documents of the second app's requests, with placeholders for the data."""
+    requests = _requests(spark, data_dir).where(F.col("app") == "dataset_flow")
+    routed = route(requests, keyword_lists(read_table(spark, data_dir, "route_keywords")))
+    return dataset_options(routed, R.stage_final(_replies(spark, data_dir), "options"), catalog_tables(spark, data_dir))

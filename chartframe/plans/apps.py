@@ -7,6 +7,8 @@ SQL runs on the driver, once per distinct accepted text, as a distributed query.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,13 +98,13 @@ def dataset_app_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = Q.resolve_tables(R.stage_final(replies, "table")).join(requests.select("request_id"), "request_id")
     page_counts = None
     for name, df in tables.items():
-        counted = df.agg(F.ceil(F.count("*") / PAGE_ROWS).alias("pages")).select(F.lit(name).alias("table_name"), "pages")
+        counted = df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows", F.ceil(F.col("rows") / PAGE_ROWS).alias("pages"))
         page_counts = counted if page_counts is None else page_counts.unionByName(counted)
     routed = chosen.where(F.col("status") == "ok").select("request_id", "table_name")
     series = Q.bound_series(R.stage_final(replies, "options"), routed)
-    points = Q.bind_points(series, tables).groupBy("request_id").agg(
-        F.count_distinct("series_index").alias("bound_series"), F.count(F.lit(1)).alias("points")
-    )
+    # Every row of a table is a point of each series bound to it, so counting needs no points.
+    bound = reduce(DataFrame.unionByName, [Q.bindable(series, name, df.columns) for name, df in tables.items()])
+    points = bound.groupBy("request_id").agg(F.count("*").alias("series"))
     return (
         chosen.join(F.broadcast(page_counts), "table_name", "left")
         .join(points, "request_id", "left")
@@ -111,8 +113,8 @@ def dataset_app_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("status").alias("dataset_status"),
             "table_name",
             F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
-            F.coalesce("bound_series", F.lit(0)).cast("bigint").alias("bound_series"),
-            F.coalesce("points", F.lit(0)).cast("bigint").alias("points"),
+            F.coalesce("series", F.lit(0)).cast("bigint").alias("bound_series"),
+            F.coalesce(F.col("series") * F.col("rows"), F.lit(0)).cast("bigint").alias("points"),
         )
     )
 
