@@ -1,15 +1,18 @@
 """Text quality by a language model of trusted text.
 
 The model is an interpolated n-gram model over the bytes of a text with modified Kneser-Ney
-discounts, so it needs no vocabulary and serves all languages alike. Spark counts the n-grams
-of all trusted texts and joins them with the totals of their contexts. An n-gram enters the
-model if it makes up a fixed share of its order, which bounds the model's size whatever the
-corpus; the probability of the others is left to the shorter n-grams. A text passes if its
-perplexity is no higher than a quantile of the trusted texts in its language.
+discounts, so it needs no vocabulary and serves all languages alike. Every n-gram of the trusted
+texts is in it. Its tables stay in Spark, dealt by the two bytes before the last: an n-gram, its
+shorter forms and all their contexts then lie in one partition. The documents are dealt into
+parts, each part asks these partitions once for every different n-gram it has, and the answers
+come back to its texts. A text passes if its perplexity is no higher than a quantile of the
+trusted texts in its language.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +23,10 @@ from chartframe.llm.words import chunks
 from chartframe.sources.tables import read_table
 
 ORDER = 5
-#: Least share of an order's counts for an n-gram to enter the model: two million at most.
-LEAST_SHARE = 5e-7
+#: Orders whose tables every task has: their size is bounded by the number of byte pairs.
+SHORT = 2
+#: Bytes of text in a part of the documents, on average.
+PART_BYTES = 16 << 20
 #: Share of the trusted texts of a language that pass.
 QUANTILE = 0.99
 
@@ -32,7 +37,7 @@ def grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     place = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
     for k in range(ORDER):
         earlier = np.full(len(data), 10, np.uint64)
-        earlier[k:] = np.where(place[k:] >= k, data[: len(data) - k], 10)
+        earlier[k:] = np.where(place[k:] >= k, data[: max(len(data) - k, 0)], 10)
         found |= earlier << np.uint64(8 * k)
     return found
 
@@ -47,32 +52,41 @@ def count_grams(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def discounts(counts: DataFrame) -> tuple[int, list[float]]:
-    """Sum of the counts, and what is taken off counts of one, two, and three or more."""
-    row = counts.agg(F.sum("n").alias("total"), *(F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4))).first()
+def discounts(counts: DataFrame) -> list[float]:
+    """What is taken off counts of one, two, and three or more."""
+    row = counts.agg(*(F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4))).first()
     n = [row[f"n{k}"] for k in (1, 2, 3, 4)]
     if not n[0] or not n[1]:
-        return row.total or 0, [0.5, 0.75, 0.9]
+        return [0.5, 0.75, 0.9]
     y = n[0] / (n[0] + 2 * n[1])
-    return row.total, [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) if n[k - 1] else k / 2 for k in (1, 2, 3)]
+    return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) if n[k - 1] else k / 2 for k in (1, 2, 3)]
 
 
-def train(texts: DataFrame) -> list[tuple[np.ndarray, ...]]:
-    """Per order, shortest first: n-grams, their discounted shares, contexts and what these leave over."""
-    counts, model = stored(count_grams(texts), "gram-counts"), []
+def train(texts: DataFrame) -> tuple[DataFrame, list[list[float]]]:
+    """All n-grams (``size``, ``gram``, ``n``) and, shortest first, the discounts of each order.
+
+    ``n`` counts occurrences for the longest n-grams, and the different bytes before the others.
+    """
+    counts, orders, less = stored(count_grams(texts), "gram-counts"), [], []
     for k in range(ORDER, 0, -1):
-        total, less = discounts(counts)
-        context = F.shiftrightunsigned("gram", 8)
-        sums = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("of"))
-        kept = counts.where(F.col("n") >= LEAST_SHARE * total).withColumn("context", context).join(sums, "context")
-        off = F.when(F.col("n") == 1, less[0]).when(F.col("n") == 2, less[1]).otherwise(less[2])
-        rows = kept.select("gram", ((F.col("n") - off) / F.col("of")).alias("share")).toPandas().sort_values("gram")
-        gram, share = rows["gram"].to_numpy(np.int64), rows["share"].to_numpy(float)
-        contexts, of = np.unique(gram >> 8, return_inverse=True)
-        model.append((gram, share, contexts, np.maximum(1 - np.bincount(of, share, len(contexts)), 1e-9)))
+        orders.append(counts.select(F.lit(k).alias("size"), "gram", "n"))
+        less.append(discounts(counts))
         if k > 1:
             counts = stored(counts.groupBy(F.col("gram").bitwiseAND((1 << 8 * (k - 1)) - 1).alias("gram")).agg(F.count("*").alias("n")), "gram-counts")
-    return model[::-1]
+    return reduce(DataFrame.unionAll, orders), less[::-1]
+
+
+def shares(size: np.ndarray, gram: np.ndarray, n: np.ndarray, less: list[list[float]]) -> list[tuple[np.ndarray, ...]]:
+    """Per order, shortest first: n-grams, their discounted shares, contexts and what these leave over."""
+    model = []
+    for k, off in enumerate(less, 1):
+        of_size = size == k
+        order = np.argsort(gram[of_size])
+        known, count = gram[of_size][order], n[of_size][order]
+        contexts, of = np.unique(known >> 8, return_inverse=True)
+        total, taken = np.bincount(of, count, len(contexts)), np.array(off)[np.minimum(count, 3) - 1]
+        model.append((known, (count - taken) / total[of], contexts, np.bincount(of, taken, len(contexts)) / total))
+    return model
 
 
 def look_up(table: np.ndarray, values: np.ndarray, keys: np.ndarray, missing: float) -> np.ndarray:
@@ -91,20 +105,55 @@ def log_probability(model: list[tuple[np.ndarray, ...]], gram: np.ndarray) -> np
     return np.log(p)
 
 
+def look_up_grams(wanted: DataFrame, counts: DataFrame, less: list[list[float]], partitions: int) -> DataFrame:
+    """Adds ``log_p`` to the n-grams that each part of the documents has (``part``, ``gram``)."""
+    short = counts.where(F.col("size") <= SHORT).toPandas()
+    short = [short[c].to_numpy(np.int64) for c in ("size", "gram", "n")]
+
+    def answer(batches):
+        known, model = [short], None
+        for batch in batches:
+            columns = [batch.column(c).to_numpy() for c in ("size", "gram", "n")]
+            asked = columns[0] > ORDER
+            if not asked.all():
+                known.append([c[~asked] for c in columns])
+            if asked.any():
+                model = model or shares(*map(np.concatenate, zip(*known)), less)
+                gram = columns[1][asked]
+                yield pa.RecordBatch.from_arrays([pa.array(columns[2][asked]), pa.array(gram), pa.array(log_probability(model, gram))], names=["part", "gram", "log_p"])
+
+    asking = wanted.select(F.lit(ORDER + 1).alias("size"), "gram", F.col("part").alias("n"))
+    rows = counts.where(F.col("size") > SHORT).unionByName(asking)
+    before_last = F.shiftrightunsigned("gram", 8).bitwiseAND(0xFFFF)
+    return rows.repartition(partitions, before_last).sortWithinPartitions("size").mapInArrow(answer, "part long, gram long, log_p double")
+
+
 def add_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Perplexity per byte of every text: ``doc_id``, ``lang`` and ``perplexity`` (null if empty)."""
-    model = docs.sparkSession.sparkContext.broadcast(train(trusted))
 
-    def rate(batches):
-        for batch in batches:
-            for part, data, bounds in chunks(batch):
-                found, of = np.unique(grams(data, bounds).view(np.int64), return_inverse=True)
-                sums = np.r_[0, np.cumsum(log_probability(model.value, found)[of])][bounds]
+    def different_grams(part):
+        found = [np.unique(grams(data, bounds)) for batch in part.to_batches() for _, data, bounds in chunks(batch)]
+        found = np.unique(np.concatenate(found)).view(np.int64)
+        return pa.table({"part": np.full(len(found), part["part"][0].as_py()), "gram": found})
+
+    def rate(part, answers):
+        order = np.argsort(answers["gram"].to_numpy())
+        known, log_p, rated = answers["gram"].to_numpy()[order], answers["log_p"].to_numpy()[order], []
+        for batch in part.to_batches():
+            for rows, data, bounds in chunks(batch):
+                at = np.searchsorted(known, grams(data, bounds).view(np.int64))
+                sums = np.r_[0, np.cumsum(log_p[at])][bounds]
                 n = np.diff(bounds)
                 value = pa.array(np.exp(-np.diff(sums) / np.maximum(n, 1)), mask=n == 0)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), value], names=["doc_id", "lang", "perplexity"])
-
-    return docs.select("doc_id", "lang", "text").mapInArrow(rate, "doc_id long, lang string, perplexity double")
+                rated.append(pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("lang"), value], names=["doc_id", "lang", "perplexity"]))
+        return pa.Table.from_batches(rated)
+
+    counts, less = train(trusted)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES + 1)
+    parts = docs.select("doc_id", "lang", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(partitions)).alias("part")).groupBy("part")
+    answers = look_up_grams(parts.applyInArrow(different_grams, "part long, gram long"), counts, less, partitions)
+    return parts.cogroup(answers.groupBy("part")).applyInArrow(rate, "doc_id long, lang string, perplexity double")
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:

@@ -33,12 +33,28 @@ def test_labels_of_one_class(spark, documents):
 
 def test_probabilities_sum_to_one(spark, documents):
     rng = random.Random(2)
-    model = perplexity.train(documents([prose(rng) for _ in range(40)] + [None, "", "é"]))
+    counts, less = perplexity.train(documents([prose(rng) for _ in range(40)] + [None, "", "é"]))
+    model = perplexity.shares(*counts.toPandas().to_numpy().T, less)
     for context in (b"rive", b"the ", b"\n\n\n\n", b"zzzz", b" sto"):
         grams = (int.from_bytes(context, "big") << 8) + np.arange(256)
         assert abs(np.exp(perplexity.log_probability(model, grams)).sum() - 1) < 1e-6
 
 
+def test_rare_passages_of_a_large_trusted_text_count(spark, documents):
+    rng = random.Random(4)
+    common, rare = "the river " * 300_000, "".join(chr(rng.randrange(33, 127)) for _ in range(400))
+    unseen = "".join(chr(rng.randrange(33, 127)) for _ in range(400))
+    trusted = documents([common, rare])
+    found = {r.doc_id: r.perplexity for r in perplexity.add_perplexity(documents([rare, unseen, "abc", None]), trusted).collect()}
+    counts, less = perplexity.train(trusted)
+    model = perplexity.shares(*counts.toPandas().to_numpy().T, less)
+    for k, text in enumerate((rare, unseen, "abc")):
+        data = np.frombuffer(text.encode(), np.uint8)
+        whole = perplexity.log_probability(model, perplexity.grams(data, np.array([0, len(data)])).view(np.int64))
+        assert abs(found[k] - np.exp(-whole.mean())) < 1e-6 * found[k]
+    assert found[0] < 10 < found[1] and found[3] is None
+
+
 def test_quality_limit_by_language(spark, documents):
     rng = random.Random(3)
     noise = lambda: "".join(chr(rng.randrange(33, 127)) for _ in range(300))
