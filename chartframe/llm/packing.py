@@ -5,6 +5,9 @@ sequence: a queue earns its share of the sequence, gives as many whole tokens as
 earned, and carries the rest over. What a queue has given after any number of sequences has
 a closed form, so each task cuts its own documents without knowing the other tasks' state.
 When a queue runs dry, the remaining ones share its part from there on.
+
+Small sources share queues. Their documents stand in them in the order in which queues of their
+own would have served them, so each of these sources keeps its share too, to within a document.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from chartframe.llm.tokens import encoder, tokenizer_definition
 from chartframe.llm.words import chunks
 from chartframe.sources.tables import read_table
 
-#: Sources with a queue of their own; the smaller ones share one queue.
+#: Sources with a queue of their own; the others share queues with those that end at about the same time.
 OWN_QUEUES = 127
 #: Shares are rounded to this fraction.
 UNIT = 1 << 18
@@ -101,14 +104,57 @@ def cut(queue: np.ndarray, start: np.ndarray, end: np.ndarray, phases: list, len
     return tuple(p[order] for p in parts)
 
 
+def weighted(sizes: DataFrame, mixture: dict[str, float] | None) -> DataFrame:
+    """Adds the ``weight`` of each source (``source``, ``tokens``).
+
+    Sources without a weight in the mixture have a thousandth of its lowest one together, each
+    in proportion to its tokens.
+    """
+    if not mixture:
+        return sizes.withColumn("weight", F.col("tokens").cast("double"))
+    given = sizes.sparkSession.createDataFrame([(s, float(w)) for s, w in mixture.items() if w > 0], "of string, weight double")
+    found = sizes.join(F.broadcast(given), sizes.source.eqNullSafe(given.of), "left").drop("of")
+    row = found.agg(F.min("weight").alias("lowest"), F.sum(F.when(F.col("weight").isNull(), F.col("tokens"))).alias("rest")).first()
+    return found.withColumn("weight", F.coalesce("weight", F.col("tokens") / (row.rest or 1) * (row.lowest or 1.0) * 1e-3))
+
+
+def in_turn(docs: DataFrame, before: dict[int, int]) -> DataFrame:
+    """Gives documents of shared queues their ``start`` there, by how far their source is at each.
+
+    ``docs`` has ``start`` in the source and its ``weight``; ``before`` has the tokens of all
+    earlier shared queues.
+    """
+
+    def number(batches):
+        run, given = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            tokens = batch.column("doc_tokens").to_numpy()
+            start = given + np.cumsum(tokens) - tokens
+            given += int(tokens.sum())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("queue"), pa.array(np.full(len(tokens), run)), pa.array(start), batch.column("doc_tokens"), batch.column("ids")],
+                names=["doc_id", "queue", "run", "start", "doc_tokens", "ids"],
+            )
+
+    order = ["queue", (F.col("start") + F.col("doc_tokens") / 2) / F.col("weight"), "source", "start"]
+    dealt = docs.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "queue", "start", "doc_tokens", "ids")
+    dealt = stored(dealt.mapInArrow(number, "doc_id long, queue long, run long, start long, doc_tokens long, ids binary"), "shared-queues")
+    skips, total = [], 0
+    for r in dealt.groupBy("run").agg(F.sum("doc_tokens").alias("tokens")).orderBy("run").collect():
+        skips += [(r.run, q, total - n) for q, n in before.items()]
+        total += r.tokens
+    skips = docs.sparkSession.createDataFrame(skips, "run long, queue long, skip long")
+    return dealt.join(F.broadcast(skips), ["run", "queue"]).select("doc_id", "queue", (F.col("start") + F.col("skip")).alias("start"), "ids")
+
+
 def pack(docs: DataFrame, definition: str, end_id: int, length: int = 4096, mixture: dict[str, float] | None = None) -> DataFrame:
     """Cuts all documents into pieces and gives each its place in a sequence.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored. A null text is
     empty and still gives its end id; null sources are one source. ``mixture`` holds the wanted
     token share by source; by default each source has its share of the corpus, so that all end
-    together. Nothing is dropped: what a mixture leaves over follows at the end. Only the last
-    sequence can be shorter than ``length``.
+    together, however many there are. Nothing is dropped: what a mixture leaves over follows at the
+    end. Only the last sequence can be shorter than ``length``.
 
     Returns a row per piece: ``doc_id``, ``start`` (position in the document), ``length``,
     ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset``.
@@ -136,21 +182,28 @@ def pack(docs: DataFrame, definition: str, end_id: int, length: int = 4096, mixt
     coded = stored(docs.select("doc_id", F.col("source").cast("string"), "text").mapInArrow(tokenise, schema), "token-ids")
 
     by_task = stored(coded.groupBy("source", "task").agg(F.sum("doc_tokens").alias("tokens")), "token-counts")
-    sizes = by_task.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    own = sizes.orderBy(F.desc("tokens"), "source").limit(OWN_QUEUES).collect()
-    rest = (sizes.agg(F.sum("tokens")).first()[0] or 0) - sum(r.tokens for r in own)
-    totals = [r.tokens for r in own] + [rest] * (rest > 0)
-    wanted = [float((mixture or {}).get(r.source, 0 if mixture else r.tokens)) for r in own] + [float(rest)] * (rest > 0)
-    lowest = min([w for w in wanted if w > 0], default=1.0)
-    phases = plan(totals, [w or lowest * 1e-3 for w in wanted], length)
-
-    queues = docs.sparkSession.createDataFrame([(r.source, k) for k, r in enumerate(own)], "source string, queue long")
-    queued = by_task.join(F.broadcast(queues), by_task.source.eqNullSafe(queues.source), "left").select(
-        by_task.source, "task", "tokens", F.coalesce("queue", F.lit(len(own))).alias("queue")
-    )
-    earlier = Window.partitionBy("queue").orderBy("task", "source").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = queued.select(F.col("source").alias("of"), F.col("task").alias("by"), "queue", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("skip"))
-    placed = coded.join(offsets, coded.source.eqNullSafe(offsets.of) & (coded.task == offsets.by))
+    sizes = weighted(by_task.groupBy("source").agg(F.sum("tokens").alias("tokens")), mixture)
+    own = sizes.orderBy(F.desc("weight"), F.desc("tokens"), "source").limit(OWN_QUEUES).collect()
+    queues = docs.sparkSession.createDataFrame([(r.source, k) for k, r in enumerate(own)], "of string, queue long")
+    sizes = sizes.join(F.broadcast(queues), sizes.source.eqNullSafe(queues.of), "left").drop("of")
+    ends = F.floor(F.log2(F.col("tokens") / F.col("weight")))
+    shared = sizes.where("queue is null").groupBy(ends.alias("ends")).agg(F.sum("tokens").alias("tokens"), F.sum("weight").alias("weight")).orderBy("ends").collect()
+    first = shared[0].ends if shared else 0
+    totals = [r.tokens for r in own] + [0] * (shared[-1].ends - first + 1 if shared else 0)
+    weights = [r.weight for r in own] + [0.0] * (len(totals) - len(own))
+    for r in shared:
+        totals[len(own) + r.ends - first], weights[len(own) + r.ends - first] = r.tokens, r.weight
+    phases = plan(totals, weights, length)
+
+    places = sizes.select(F.col("source").alias("of"), "weight", F.coalesce("queue", ends - first + len(own)).alias("queue"))
+    earlier = Window.partitionBy("source").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = by_task.select("source", F.col("task").alias("by"), F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("skip"))
+    offsets = offsets.join(places, offsets.source.eqNullSafe(places.of)).drop("source")
+    placed = coded.join(offsets, coded.source.eqNullSafe(offsets.of) & (coded.task == offsets.by)).withColumn("start", F.col("before") + F.col("skip"))
+    queued = placed.where(F.col("queue") < len(own)).select("doc_id", "queue", "start", "ids")
+    if shared:
+        before = {q: sum(totals[len(own) : q]) for q in range(len(own), len(totals))}
+        queued = queued.unionByName(in_turn(placed.where(F.col("queue") >= len(own)), before))
 
     def deal(batches):
         for batch in batches:
@@ -166,9 +219,7 @@ def pack(docs: DataFrame, definition: str, end_id: int, length: int = 4096, mixt
                 columns = [part.column("doc_id").take(pa.array(row)), *map(pa.array, (x - start[row], np.diff(ends))), pieces, *map(pa.array, (tokens[row], sequence, offset))]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    return placed.select("doc_id", "queue", (F.col("before") + F.col("skip")).alias("start"), "ids").mapInArrow(
-        deal, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    )
+    return queued.mapInArrow(deal, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

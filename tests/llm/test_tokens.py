@@ -60,6 +60,21 @@ def test_mixture_holds_in_every_sequence():
         assert abs(sizes[:990] - share).max() <= 1
 
 
+@pytest.mark.parametrize("mixture", [None, {"large": 0.5, "s0": 0.3, "s1": 0.2}])
+def test_small_sources_keep_their_shares(spark, documents, monkeypatch, mixture):
+    monkeypatch.setattr(packing, "OWN_QUEUES", 1)
+    rows = [(s, "a river and a stone") for s in ["large"] * 900 + [f"s{k}" for k in range(6) for _ in range(150)]]
+    docs = documents([(i, text, source) for i, (source, text) in enumerate(rows)]).coalesce(1)
+    pieces = packing.pack(docs, tokenizer_definition("word_bpe_49k.json"), 2, 100, mixture).collect()
+    assert sum(p.length for p in pieces) == sum({p.doc_id: p.doc_tokens for p in pieces}.values())
+    early, given = 20, defaultdict(int)
+    for p in pieces:
+        if p.sequence_id < early:
+            given[rows[p.doc_id][0]] += p.length
+    for source, share in (mixture or {"large": 1 / 2} | {f"s{k}": 1 / 12 for k in range(6)}).items():
+        assert abs(given[source] / (100 * early) - share) < 0.03
+
+
 def test_token_files_round_trip(spark, documents, tmp_path):
     rows = [(5 * i - 20, t) for i, t in enumerate(texts(2))]
     docs = documents(rows + [(None, "lost id")]).repartition(4)
