@@ -21,23 +21,53 @@ from chartframe.sources.tables import read_table
 TOXIC = 0.7
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a stored number for each row, ``_row``, since ids can be null or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """The texts with the row's number as their id."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose row number is not among the ids of the rejected ones."""
+    return rows.join(rejected.select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that score below the limit for toxicity."""
-    scores = score_toxicity(docs, labelled_texts(docs, read_table(spark, data_dir, "labels")))
-    return docs.join(scores.where(F.col("score") >= TOXIC).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents that score below the limit for toxicity.
+
+    Each row is judged by its own text, also where its id is null or repeated.
+    """
+    rows = numbered(docs)
+    scores = score_toxicity(by_row(rows), labelled_texts(rows, read_table(spark, data_dir, "labels")))
+    return without(rows, scores.where(F.col("score") >= TOXIC)).select(docs.columns)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of similar ones."""
-    groups = similar_documents(docs, size=5, percent=80)
-    later = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    """One document, that of the smallest id, of each group of similar ones.
+
+    Rows without an id are compared too and give way to those with one. Different texts of a
+    repeated id are judged apart.
+    """
+    rows = numbered(docs)
+    groups = similar_documents(by_row(rows), size=5, percent=80).select(F.col("doc_id").alias("_row"), "component_id")
+    groups = stored(groups.join(rows.select("_row", F.col("doc_id").alias("id")), "_row"), "similar-rows")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row"))["_row"].alias("_first"))
+    later = groups.join(first, "component_id").where("_row <> _first").select(F.col("_row").alias("doc_id"))
+    return without(rows, later).select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    leaks = contained_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that contain no benchmark item.
+
+    Each row is searched by itself, also where its id is null or repeated.
+    """
+    rows = numbered(docs)
+    leaks = contained_items(by_row(rows), read_table(spark, data_dir, "benchmark"))
+    return without(rows, leaks).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
