@@ -7,7 +7,8 @@ pigeonhole principle, a pair within this distance differs in at most one positio
 chunk. Every signature is therefore listed under each of its chunks with each position left
 out in turn, and no pair within the distance escapes. Links are confirmed on the full sets.
 
-Lists are not expanded into pairs. All members of a list are first compared with one leader.
+Lists are not expanded into pairs. All members of a list are first compared with one leader,
+the member that meets most others in its lists.
 What this leaves outside the leader's component is then compared, in blocks of bounded size,
 with the other members of the leader's lists. Blocks return links only.
 """
@@ -135,7 +136,7 @@ def links_between(sides: DataFrame, sets: DataFrame, size: int, percent: int) ->
     for rows that have a partner within the signature distance in their block.
     """
     distance = signature_distance(percent)
-    rows = sides.join(sets.select(F.col("row").alias("node"), F.col("n_shingles").alias("n"), "signature"), "node")
+    rows = stored(sides.join(sets.select(F.col("row").alias("node"), F.col("n_shingles").alias("n"), "signature"), "node"), "signed-sides")
     weight = lambda first: F.ceil(F.sum(F.when(F.col("first") == first, F.col("n")).otherwise(0)) / BLOCK_SHINGLES).cast("int")
     splits = rows.groupBy("family").agg(weight(True).alias("firsts"), weight(False).alias("others")).where("firsts > 0 and others > 0")
     own = F.when(F.col("first"), F.col("firsts")).otherwise(F.col("others"))
@@ -209,11 +210,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                 nodes = np.repeat(batch.column("row").to_numpy(), keys.shape[1])
                 yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(keys.ravel().view(np.int64))], names=["node", "key"])
 
-    keys = stored(firsts.select("row", "signature"), "first-signatures").mapInArrow(list_keys, "node long, key long")
-    leads = keys.groupBy("key").agg(F.min_by("node", F.xxhash64("node")).alias("lead"), F.count("*").alias("members"))
-    leads = stored(leads.where("members > 1").select("key", "lead"), "list-leaders")
-    led = likely_members(keys, "key", leads.select("key")).join(leads, "key").where("node <> lead")
-    led = stored(led.select(F.col("lead").alias("family"), "node").distinct(), "led")
+    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = stored(firsts.select("row", "signature").repartition(spread), "first-signatures").mapInArrow(list_keys, "node long, key long")
+    members = stored(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "list-sizes")
+    lists = stored(likely_members(keys, "key", members.select("key")).join(members, "key"), "lists")
+    # A node that meets many others is near the middle of its group, so most of them link to it.
+    met = lists.groupBy("node").agg(F.sum("members").alias("met")).withColumn("met", F.col("met") * (1 << 20) + F.pmod(F.xxhash64("node"), F.lit(1 << 20)))
+    leads = lists.join(met, "node").groupBy("key").agg(F.max_by("node", "met").alias("family"))
+    led = stored(lists.join(leads, "key").where("node <> family").select("family", "node").distinct(), "led")
 
     one = F.lit(True)
     leaders = led.select("family", F.col("family").alias("node")).distinct().withColumn("first", one)
