@@ -50,14 +50,14 @@ def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """One document, that of the smallest id, of each group of similar ones.
 
     Rows without an id are compared too and give way to those with one. Different texts of a
-    repeated id are judged apart.
+    repeated id are judged apart. Texts without words are similar to nothing, so all of them stay.
     """
     rows = numbered(docs)
     groups = similar_documents(by_row(rows), size=5, percent=80).select(F.col("doc_id").alias("_row"), "component_id")
     groups = stored(groups.join(rows.select("_row", F.col("doc_id").alias("id")), "_row"), "similar-rows")
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row"))["_row"].alias("_first"))
     later = groups.join(first, "component_id").where("_row <> _first").select(F.col("_row").alias("doc_id"))
-    return without(rows, later).select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return without(rows, later).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
