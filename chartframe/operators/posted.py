@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartframe.functions.columns import column
+from chartframe.functions.columns import column, number
 from chartframe.operators.payloads import json_cells
 from chartframe.sources.tables import read_table
 
@@ -48,11 +48,6 @@ def named_cell(name: str) -> Column:
     return F.get("texts", F.array_position("header", name).cast("int") - 1)
 
 
-def number(text: Column) -> Column:
-    """A decimal number written as text; anything else, NaN included, is null."""
-    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
-
-
 def wide_rows(chart_rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Rows of all charts that share their header with another chart, as one typed table."""
     headers = chart_headers(chart_rows)

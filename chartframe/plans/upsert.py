@@ -30,7 +30,12 @@ STATE_SCHEMA = (
     "indicator_code string, Country string, Year int, value double, fetched_at timestamp_ntz, "
     "batch_id bigint, obs_id bigint"
 )
-LOG_SCHEMA = "version bigint, path string, batch_id bigint, cells bigint"
+LOG_SCHEMA = "version bigint, path string, batch_id bigint, digest bigint"
+
+
+def batch_digests(cells: DataFrame) -> DataFrame:
+    """Each batch with a checksum of the cells it has, whatever their order and copies."""
+    return cells.groupBy("batch_id", "obs_id").agg(F.xxhash64("obs_id").alias("_h")).groupBy("batch_id").agg(F.bit_xor("_h").alias("digest"))
 
 
 class PanelStore:
@@ -56,11 +61,11 @@ class PanelStore:
         return None if row is None else (row.version, row.path)
 
     def merged_batches(self) -> DataFrame:
-        """Batches merged so far, with the most cells that one merge had of each."""
+        """Batches merged so far, with a checksum of the cells that each merge had of them."""
         log = self._log()
         if log is None:
-            return self.spark.createDataFrame([], "batch_id bigint, cells bigint")
-        return log.where(F.col("batch_id").isNotNull()).groupBy("batch_id").agg(F.max("cells").alias("cells"))
+            return self.spark.createDataFrame([], "batch_id bigint, digest bigint")
+        return log.where(F.col("batch_id").isNotNull()).select("batch_id", "digest").distinct()
 
     def table(self, head: tuple[int, str] | None = None) -> DataFrame:
         """Rows of the latest committed version (or of ``head`` when the caller read it)."""
@@ -76,11 +81,11 @@ class PanelStore:
         merged = keep_latest(self.table(head).select(*STATE_COLUMNS).unionByName(cells.select(*STATE_COLUMNS)))
         path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
         merged.select(*STATE_COLUMNS).write.mode("errorifexists").parquet(path)
-        covered = cells.groupBy("batch_id").agg(F.count("*").alias("cells"))
+        covered = batch_digests(cells)
         # The row without a batch commits the version even if no cell was clean.
-        covered = covered.unionByName(self.spark.createDataFrame([(None, 0)], "batch_id bigint, cells bigint"))
+        covered = covered.unionByName(self.spark.createDataFrame([(None, 0)], "batch_id bigint, digest bigint"))
         covered.select(
-            F.lit(version).cast("bigint").alias("version"), F.lit(path).alias("path"), F.col("batch_id").cast("bigint"), "cells"
+            F.lit(version).cast("bigint").alias("version"), F.lit(path).alias("path"), F.col("batch_id").cast("bigint"), "digest"
         ).coalesce(1).write.mode("append").parquet(self.log_path)
         return version
 
@@ -96,10 +101,11 @@ def upsert_batches(
     The cleaned cells are staged once, partitioned by round, so each round
     reads only its own partition.
     """
-    firsts = cells.groupBy("batch_id").agg(F.min("fetched_at").alias("_first"), F.count("*").alias("_cells"))
-    rounds = firsts.select("batch_id", F.date_format("_first", round_format).alias("_round"), "_cells")
-    done = store.merged_batches()
-    pending = rounds.join(done, (rounds.batch_id == done.batch_id) & (rounds._cells <= done.cells), "left_anti").drop("_cells")
+    firsts = cells.groupBy("batch_id").agg(F.min("fetched_at").alias("_first"))
+    rounds = firsts.select("batch_id", F.date_format("_first", round_format).alias("_round"))
+    # A batch is merged again unless a merge had exactly these cells of it, so late ones are never lost.
+    pending = batch_digests(cells).join(store.merged_batches(), ["batch_id", "digest"], "left_anti")
+    pending = rounds.join(pending.select("batch_id"), "batch_id")
     order = [r._round for r in pending.select("_round").distinct().orderBy("_round").toLocalIterator()]
     if not order:
         return store.table().select(*STATE_COLUMNS[:-1])
