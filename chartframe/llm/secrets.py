@@ -63,13 +63,17 @@ def pairs(token: Column) -> Column:
 
 
 def labelled_tokens(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """Training samples (token, secret) from at most ``limit`` documents of each class."""
+    """Training samples (token, secret) from at most ``limit`` documents of each class.
+
+    A hash of the text picks the documents, so their order and partitions change nothing.
+    """
+    picked = lambda df: df.orderBy(F.xxhash64("text")).limit(limit)
     texts = docs.select("text").where("text is not null")
-    marked = texts.where(F.col("text").rlike(f"{ASSIGN}|(?-i:{ACCESS}|{HEX})")).limit(limit)
+    marked = picked(texts.where(F.col("text").rlike(f"{ASSIGN}|(?-i:{ACCESS}|{HEX})")))
     secret = marked.select(F.explode(pattern_spans(F.col("text"))).alias("s")).select(
         F.when(F.col("s.kind") == 0, F.regexp_extract("s.found", ASSIGN, 2)).otherwise(F.col("s.found")).alias("token"), F.lit(True).alias("secret")
     )
-    plain = texts.limit(limit).select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("token"))
+    plain = picked(texts).select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("token"))
     plain = plain.where(~F.col("token").rlike(f"{ACCESS}|{HEX}") & ~(F.col("token").rlike("[0-9]") & (F.length("token") >= 12)))
     return secret.unionByName(plain.withColumn("secret", F.lit(False)))
 
@@ -103,14 +107,14 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None, least_ratio:
     """Adds ``secrets``: all spans (start, kind, end, found) in order of start and kind.
 
     ``docs`` has ``text``; all its columns are kept, an older ``secrets`` is replaced. ``kind``
-    is an index into ``KINDS``. A token is added as random only where no pattern found
-    anything. Null and empty texts have no spans; without any text nothing is trained.
+    is an index into ``KINDS``. A token is added as random unless a pattern found all of it, so
+    one that goes on after a hexadecimal part is found whole. Null and empty texts have no spans; without any text nothing is trained.
     """
     ratios = train(labelled_tokens(docs) if samples is None else samples)
     text = F.coalesce("text", F.lit(""))
 
     def with_random(base: Column) -> Column:
-        free = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+        free = lambda s: ~F.exists(base, lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"]))
         return F.concat(base, F.filter(spans(text, TOKEN, 3), lambda s: (mean_ratio(s["found"], ratios) >= least_ratio) & free(s)))
 
     return docs.withColumn("secrets", F.sort_array(let(pattern_spans(text), with_random)))
