@@ -2,7 +2,8 @@
 
 A line is boilerplate on a host if too many different documents of that host carry it. Such
 lines are removed, and a document that loses most of its words is rejected. Lines are
-compared by a hash of their normal form: lower case, digits as 0, single spaces.
+compared by a hash of their normal form: lower case, single spaces and, in lines that hold
+letters, digits as 0.
 """
 
 from __future__ import annotations
@@ -43,8 +44,8 @@ def text_lines(text: Column) -> Column:
 
 
 def line_hash(line: Column) -> Column:
-    normal = F.regexp_replace(F.regexp_replace(F.lower(line), r"\d", "0"), WHITE_SPACE, " ")
-    return F.xxhash64(F.trim(normal))
+    plain = F.when(line.rlike(r"\p{L}"), F.regexp_replace(F.lower(line), r"\d", "0")).otherwise(line)
+    return F.xxhash64(F.trim(F.regexp_replace(plain, WHITE_SPACE, " ")))
 
 
 def base_rules(docs: DataFrame) -> DataFrame:
