@@ -61,12 +61,12 @@ def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item.
+    """Documents that contain no benchmark item of five words or more; shorter ones can be chance.
 
     Each row is searched by itself, also where its id is null or repeated.
     """
     rows = numbered(docs)
-    leaks = contained_items(by_row(rows), read_table(spark, data_dir, "benchmark"))
+    leaks = contained_items(by_row(rows), read_table(spark, data_dir, "benchmark")).where("item_words >= 5")
     return without(rows, leaks).select(docs.columns)
 
 

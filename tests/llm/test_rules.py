@@ -50,6 +50,12 @@ def test_frequent_lines_of_a_host_go(spark, documents):
     assert line_quality.line_rules(documents([])).count() == 0
 
 
+def test_lines_of_numbers_differ_by_their_digits(spark, documents):
+    rng = random.Random(4)
+    rows = [" ".join(str(rng.randrange(1000, 9999)) for _ in range(60)) for _ in range(50)]
+    assert all(r.kept and r.removed_words == 0 for r in line_quality.line_rules(documents(rows)).collect())
+
+
 def base_spans(text):
     found = []
     for kind, (name, pattern) in enumerate(PATTERNS):
@@ -92,6 +98,19 @@ def test_random_strings_are_told_from_names(spark, documents):
     assert hits == set(range(len(plain) + len(names), len(plain) + len(names) + len(keys)))
 
 
+def test_a_token_is_found_beyond_its_patterned_part(spark, documents):
+    rng = random.Random(8)
+    token = "deadbeefdeadbeef" + "".join(rng.choice(secrets.ALPHABET[:62]) for _ in range(24))
+    rows = secrets.find_secrets(documents([f"key {token} end"] + ["plain words of some length here"] * 30)).where("doc_id = 0")
+    assert [r[0] for r in rows.select(secrets.redact(F.col("text"), F.col("secrets"))).collect()] == ["key [secret] end"]
+
+
+def test_training_texts_do_not_depend_on_order(spark, documents):
+    texts = [f"word{k} password=abcdefghij{k:04d}" for k in range(80)]
+    tokens = lambda rows: sorted(r.token for r in secrets.labelled_tokens(documents(rows).repartition(3), 20).collect())
+    assert tokens(texts) == tokens(texts[::-1]) and len(tokens(texts)) >= 20
+
+
 def test_redaction(spark, documents):
     text = "a password='abcdefghijkl' b token=0123456789abcdef0123 𝒳"
     rows = secrets.find_secrets(documents([text, None, "none"])).select(secrets.redact(F.col("text"), F.col("secrets"))).collect()
@@ -128,17 +147,17 @@ def test_leaks_equal_brute_force(spark, documents, monkeypatch, block):
     rng = random.Random(block)
     words = [f"w{k}" for k in range(300)]
     text = lambda n: [rng.choice(words) for _ in range(n)]
-    items = [text(rng.choice([3, 5, 6, 9, 14, 30, 90])) for _ in range(40)]
+    items = [text(rng.choice([1, 3, 5, 6, 9, 14, 30, 90])) for _ in range(40)]
     docs = []
     for _ in range(80):
         item = list(rng.choice(items))
         for _ in range(rng.choice([0, 0, 1, 3])):
             item[rng.randrange(len(item))] = rng.choice(words)
         docs.append(" ".join(text(rng.randrange(60)) + [w.upper() + "," for w in item] + text(rng.randrange(60))))
-    sets = lambda t: {tuple(x[i : i + 5]) for x in [re.findall(r"\w+", (t or "").lower())] for i in range(len(x) - 4)}
-    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)] + [(None, "x"), (99, None)], "item_id long, text string")
+    sets = lambda t, n=5: {tuple(x[i : i + n]) for x in [re.findall(r"\w+", (t or "").lower())] for i in range(len(x) - n + 1)}
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)] + [(None, "x"), (99, None), (98, "?!")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.contained_items(documents(docs + [None, ""]), table).collect()}
-    wanted = {(d, i) for d, t in enumerate(docs) for i, x in enumerate(items) if (s := sets(" ".join(x))) and 100 * len(s & sets(t)) >= 80 * len(s)}
+    wanted = {(d, i) for d, t in enumerate(docs) for i, x in enumerate(items) for n in [min(5, len(x))] if (s := sets(" ".join(x), n)) and 100 * len(s & sets(t, n)) >= 80 * len(s)}
     assert found == wanted and wanted
     assert decontamination.contained_items(documents([]), table).count() == 0
     assert decontamination.contained_items(documents(docs), table.limit(0)).count() == 0
