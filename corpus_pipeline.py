@@ -21,29 +21,25 @@ from chartframe.sources.tables import read_table
 TOXIC = 0.7
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a stored number for each row, ``_row``, since ids can be null or repeated."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+def by_text(docs: DataFrame) -> DataFrame:
+    """The texts with a 64-bit hash of each as its id, for verdicts that depend on the text alone."""
+    return docs.select(F.xxhash64("text").alias("doc_id"), "text")
 
 
-def by_row(rows: DataFrame) -> DataFrame:
-    """The texts with the row's number as their id."""
-    return rows.select(F.col("_row").alias("doc_id"), "text")
-
-
-def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose row number is not among the ids of the rejected ones."""
-    return rows.join(rejected.select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
+def without_texts(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose text is not among those with these hashes."""
+    rejected = rejected.select(F.col("doc_id").alias("_rejected")).distinct()
+    return docs.join(rejected, F.xxhash64(docs["text"]) == rejected["_rejected"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below the limit for toxicity.
 
-    Each row is judged by its own text, also where its id is null or repeated.
+    Each row is judged by its own text, also where its id is null or repeated. Null and empty texts
+    are judged as texts without words.
     """
-    rows = numbered(docs)
-    scores = score_toxicity(by_row(rows), labelled_texts(rows, read_table(spark, data_dir, "labels")))
-    return without(rows, scores.where(F.col("score") >= TOXIC)).select(docs.columns)
+    scores = score_toxicity(by_text(docs), labelled_texts(docs, read_table(spark, data_dir, "labels")))
+    return without_texts(docs, scores.where(F.col("score") >= TOXIC))
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,33 +47,40 @@ def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
     Rows without an id are compared too and give way to those with one. Different texts of a
     repeated id are judged apart. Texts without words are similar to nothing, so all of them stay.
+    Equal rows can only be told apart by a number, so the documents are written once with one.
     """
-    rows = numbered(docs)
-    groups = similar_documents(by_row(rows), size=5, percent=80).select(F.col("doc_id").alias("_row"), "component_id")
-    groups = stored(groups.join(rows.select("_row", F.col("doc_id").alias("id")), "_row"), "similar-rows")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row"))["_row"].alias("_first"))
-    later = groups.join(first, "component_id").where("_row <> _first").select(F.col("_row").alias("doc_id"))
-    return without(rows, later).select(docs.columns)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-rows")
+    groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text"), size=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", F.col("doc.doc_id").alias("id")), "row")
+    groups = stored(groups, "similar-rows")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("first"))
+    later = groups.join(first, "component_id").where("row <> first").select("row")
+    return rows.join(later, "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item of five words or more; shorter ones can be chance.
 
-    Each row is searched by itself, also where its id is null or repeated.
+    Each row is searched by itself, also where its id is null or repeated. Null and empty texts stay.
     """
-    rows = numbered(docs)
-    leaks = contained_items(by_row(rows), read_table(spark, data_dir, "benchmark")).where("item_words >= 5")
-    return without(rows, leaks).select(docs.columns)
+    leaks = contained_items(by_text(docs), read_table(spark, data_dir, "benchmark")).where("item_words >= 5")
+    return without_texts(docs, leaks)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with a mark in place of every secret."""
-    found = find_secrets(docs)
-    return found.withColumn("text", redact(F.col("text"), F.col("secrets"))).select(docs.columns)
+    """All documents, with a mark in place of every secret.
+
+    Repeated rows all stay, and null texts stay null.
+    """
+    found = find_secrets(docs.select(F.struct("*").alias("doc"), "text"))
+    return found.select(F.col("doc").withField("text", redact(F.col("text"), F.col("secrets"))).alias("doc")).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token sequences of 4,096 in which every source keeps its share."""
+    """Token sequences of 4,096 in which every source keeps its share.
+
+    Every row is packed, repeated ones too; a null text is empty and gives its end token.
+    """
     return pack(docs, tokenizer_definition("word_bpe_49k.json"), end_id=2)
 
 
