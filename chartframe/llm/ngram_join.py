@@ -31,6 +31,8 @@ from chartframe.sources.tables import read_table
 #: (20 MB), and it occurs this often at least.
 FREQUENT_SHARE = 2.5e-7
 FREQUENT_LEAST = 10
+#: Shingles that a task holds to count them.
+COUNTED_AT_ONCE = 1 << 20
 #: Sets up to this size are kept whole and may be joined by subsets.
 SUBSET_LIMIT = 20
 #: Cost of comparing two texts, in rows of an inverted list.
@@ -64,16 +66,23 @@ def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarra
     that share a half cost time, not links.
     """
 
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        half, n = np.unique(np.concatenate(found), return_counts=True)
+        # The row of -1 counts all shingles.
+        return pa.RecordBatch.from_arrays([pa.array(np.r_[half.astype(np.int64), -1]), pa.array(np.r_[n, n.sum()].astype(np.int64))], names=["half", "n"])
+
     def count(batches):
         for batch in batches:
-            found = [np.zeros(0, np.uint64)]
+            found = []
             for _, data, bounds in chunks(batch):
                 data = LOWER[data]
                 starts, ends, ranges = word_bounds(data, bounds)
                 found.append(shingle_hashes(string_hashes(prefix_hashes(data), starts, ends), ranges, size)[0] >> np.uint64(32))
-            half, n = np.unique(np.concatenate(found), return_counts=True)
-            # The row of -1 counts all shingles.
-            yield pa.RecordBatch.from_arrays([pa.array(np.r_[half.astype(np.int64), -1]), pa.array(np.r_[n, n.sum()].astype(np.int64))], names=["half", "n"])
+                if sum(map(len, found)) > COUNTED_AT_ONCE:
+                    yield counted(found)
+                    found = []
+            if found:
+                yield counted(found)
 
     seen = docs.select("text").mapInArrow(count, "half long, n long").groupBy("half").agg(F.sum("n").alias("n"))
     seen = stored(seen.where(F.col("n") >= FREQUENT_LEAST), "shingle-counts")
