@@ -92,7 +92,7 @@ def test_scatter_points_with_group_and_size(spark):
     rows = [(1, 1.0, 2.0, "a", 5.0), (2, 1.0, None, "a", 5.0), (3, 1.0, 2.0, None, 6.0), (4, 1.0, 2.0, "b", None)]
     df = spark.createDataFrame(rows, "id int, p double, q double, kind string, weight double")
     assert charts.scatter_points(df, ["id"], "p", "q").count() == 3
-    got = charts.scatter_points(df, ["id"], "p", "q", "kind", "weight")
+    got = charts.scatter_points(df, ["id"], "p", "q", group="kind", size="weight")
     assert got.columns == ["id", "x", "y", "size", "grp"] and spark_rows(got) == rows_of([(1, 1.0, 2.0, 5.0, "a"), (3, 1.0, 2.0, 6.0, None)])
 
 
