@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -70,13 +71,13 @@ class PieceEncoder:
         if new:
             found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
+            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.ids = np.concatenate([self.ids, flat])
             first = len(self.known)
             self.known.update(zip(new, range(first, first + len(new))))
-        return np.fromiter((self.known[p] for p in pieces), np.int64, len(pieces))
+        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, data: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, ``end_id`` after each, and how many each text has."""
@@ -85,7 +86,9 @@ class PieceEncoder:
         if len(odd):
             whole = np.searchsorted(bounds, ends, side="left") - 1
             ends = ends[~np.isin(whole, odd)]
-        cuts = np.unique(np.concatenate([ends, bounds]))
+        cut = np.zeros(len(data) + 1, bool)
+        cut[ends] = cut[bounds] = True
+        cuts = np.flatnonzero(cut)
         pieces = pa.Array.from_buffers(
             pa.large_utf8(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
         ).dictionary_encode()
