@@ -8,10 +8,10 @@ inverted lists of their rarest shingles: two linked sets always share one of the
 at which one way takes over from the other is the one at which it gets cheaper on the data.
 
 Groups of many similar documents are not expanded into all pairs. Every inverted list first
-compares its members with one leader, the member with the fewest rare shingles. Only members
-that this leaves outside the leader's component are then compared with the rest of the list.
-No link between components is lost, as both steps together look at every pair that is not
-connected already.
+compares its members with one leader, the member that shares its rare shingles with most
+others. Only members that this leaves outside the leader's component are then compared with
+the rest of the list. No link between components is lost, as both steps together look at every
+pair that is not connected already.
 """
 
 from __future__ import annotations
@@ -27,12 +27,10 @@ from chartframe.llm.tables import components, likely_members, stored
 from chartframe.llm.words import LOWER, chunks, distinct_shingles, mix, prefix_hashes, ragged, shingle_hashes, string_hashes, word_bounds
 from chartframe.sources.tables import read_table
 
-#: A shingle is frequent if it makes up this share of all shingles, so at most its inverse are
-#: (20 MB), and it occurs this often at least.
-FREQUENT_SHARE = 2.5e-7
-FREQUENT_LEAST = 10
-#: Shingles that a task holds to count them.
-COUNTED_AT_ONCE = 1 << 20
+#: Shingles are counted in 2 to this power slots, by the upper bits of their hash.
+SLOT_BITS = 22
+#: Slots that travel together when the counts of all tasks are added up.
+BLOCK_SLOTS = 1 << 12
 #: Sets up to this size are kept whole and may be joined by subsets.
 SUBSET_LIMIT = 20
 #: Cost of comparing two texts, in rows of an inverted list.
@@ -58,42 +56,53 @@ def subset_count(n: int, percent: int) -> int:
     return sum(len(list(combinations(range(n), n - o))) for o in subset_sizes(n, percent))
 
 
-def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that make up at least ``FREQUENT_SHARE`` of the corpus, and how frequent they are.
+def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
+    """For each slot of shingles, the binary logarithm of how often they occur in all texts.
 
-    Every shingle of every text is counted under the upper half of its hash. Returns the sorted
-    halves and the binary logarithms of their counts. The answer only orders shingles, so two
-    that share a half cost time, not links.
+    Every shingle of every text is counted. The answer only orders shingles, so sharing a slot
+    costs time, not links. A task sends its counts as blocks of slots, whatever its texts hold,
+    so tables, memory and the four megabytes of the answer keep their size as the corpus grows.
     """
 
-    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
-        half, n = np.unique(np.concatenate(found), return_counts=True)
-        # The row of -1 counts all shingles.
-        return pa.RecordBatch.from_arrays([pa.array(np.r_[half.astype(np.int64), -1]), pa.array(np.r_[n, n.sum()].astype(np.int64))], names=["half", "n"])
+    def blocks(counts: np.ndarray):
+        counts = np.minimum(counts, (1 << 32) - 1).astype(np.uint32).reshape(-1, BLOCK_SLOTS)
+        for k in np.flatnonzero(counts.any(axis=1)):
+            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([counts[k].tobytes()], pa.binary())], names=["block", "counts"])
 
     def count(batches):
+        counts = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
-            found = []
             for _, data, bounds in chunks(batch):
                 data = LOWER[data]
                 starts, ends, ranges = word_bounds(data, bounds)
-                found.append(shingle_hashes(string_hashes(prefix_hashes(data), starts, ends), ranges, size)[0] >> np.uint64(32))
-                if sum(map(len, found)) > COUNTED_AT_ONCE:
-                    yield counted(found)
-                    found = []
-            if found:
-                yield counted(found)
+                h = shingle_hashes(string_hashes(prefix_hashes(data), starts, ends), ranges, size)[0]
+                counts += np.bincount(slots(h), minlength=len(counts))
+        yield from blocks(counts)
+
+    def add(batches):
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
+                total[k] = total.get(k, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)
+        for k, counts in total.items():
+            level = np.log2(np.maximum(counts, 1)).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([level.tobytes()], pa.binary())], names=["block", "levels"])
+
+    counted = docs.select("text").mapInArrow(count, "block long, counts binary").repartition("block")
+    levels = np.zeros(((1 << SLOT_BITS) // BLOCK_SLOTS, BLOCK_SLOTS), np.uint8)
+    for row in counted.mapInArrow(add, "block long, levels binary").collect():
+        levels[row.block] = np.frombuffer(row.levels, np.uint8)
+    return levels.ravel()
+
 
-    seen = docs.select("text").mapInArrow(count, "half long, n long").groupBy("half").agg(F.sum("n").alias("n"))
-    seen = stored(seen.where(F.col("n") >= FREQUENT_LEAST), "shingle-counts")
-    total = seen.where("half = -1").agg(F.sum("n")).first()[0] or 0
-    rows = seen.where((F.col("half") >= 0) & (F.col("n") >= FREQUENT_SHARE * total)).toPandas().sort_values("half")
-    return rows["half"].to_numpy(dtype=np.uint32), np.log2(rows["n"].to_numpy(dtype=float)).astype(np.uint8)
+def slots(h: np.ndarray) -> np.ndarray:
+    """The slots in which shingles of these hashes are counted."""
+    return (h >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document the size and fingerprint of its shingle set, and its rarest shingles."""
-    frequent, level = frequent_shingles(docs, size)
+    levels = shingle_frequencies(docs, size)
 
     def build(batches):
         for batch in batches:
@@ -106,12 +115,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     total = np.zeros(len(h) + 1, np.uint64)
                     np.cumsum(mix(h + np.uint64(salt)), out=total[1:])
                     prints.append((total[ranges[1:]] - total[ranges[:-1]]).view(np.int64))
-                common = np.zeros(len(h), np.int64)
-                if len(frequent):
-                    half = (h >> np.uint64(32)).astype(np.uint32)
-                    at = np.minimum(np.searchsorted(frequent, half), len(frequent) - 1)
-                    common = np.where(frequent[at] == half, level[at], 0)
-                h = h[np.argsort(owner * 64 + common, kind="stable")]
+                h = h[np.argsort(owner * 64 + levels[slots(h)], kind="stable")]
                 keep = np.where(n <= SUBSET_LIMIT, n, n - -(-percent * n // 100) + 1)
                 values = h[ragged(ranges[:-1], keep)].view(np.int64)
                 rarest = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(keep)].astype(np.int32)), pa.array(values))
@@ -258,10 +262,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     rare = F.slice("rarest", 1, (F.col("n_shingles") - F.ceil(percent * F.col("n_shingles") / 100) + 1).cast("int"))
     large = firsts.where(100 * F.col("n_shingles") >= percent * (boundary + 1))
     rows = large.select("doc_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode(rare).alias("pos", "shingle"))
-    order = F.col("pos").cast("long") * (1 << 32) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
-    leads = rows.groupBy("shingle").agg(F.min_by("doc_id", order).alias("lead"), F.min_by("n", order).alias("lead_n"), F.count("*").alias("members"))
-    leads = stored(leads.where("members > 1").drop("members"), "list-leaders")
-    lists = stored(likely_members(rows, "shingle", leads.select("shingle")).join(leads, "shingle"), "lists")
+    members = stored(rows.groupBy("shingle").agg(F.count("*").alias("members")).where("members > 1"), "list-sizes")
+    lists = stored(likely_members(rows, "shingle", members.select("shingle")).join(members, "shingle"), "lists")
+    # A set whose rare shingles stand in long lists is near the middle of its group, so most of the group links to it.
+    met = lists.groupBy("doc_id").agg((F.sum("members") / F.max("n")).alias("met"))
+    lists = lists.drop("members").join(met, "doc_id")
+    order = F.struct("met", F.xxhash64("doc_id"))
+    leads = lists.groupBy("shingle").agg(F.max_by(F.struct(F.col("doc_id").alias("lead"), F.col("n").alias("lead_n")), order).alias("of"))
+    lists = stored(lists.drop("met").join(leads.select("shingle", "of.*"), "shingle"), "led-lists")
 
     def sizes_fit(n: str, m: str):
         return (100 * F.col(n) >= percent * F.col(m)) & (100 * F.col(m) >= percent * F.col(n))
