@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartframe.functions import specs as S
 from chartframe.functions.columns import column, number
 from chartframe.operators.payloads import json_cells
 from chartframe.sources.tables import read_table
@@ -87,6 +88,37 @@ def selected_items(chart_rows: DataFrame, item: str, bar: str, measures: list[st
     return rows.groupBy("chart_id").agg(longest.alias("found")).select("chart_id", "found.*")
 
 
+def chart_documents(chart_rows: DataFrame) -> DataFrame:
+    """One JSON document of chart type, data rows and options for every posted chart with a measure.
+
+    The label is the first column whose name contains 'Label', else the first column; measures are
+    the others with a number in any row. Data start with the names, and rows keep their order.
+    A document holds all rows of its chart, so a chart must fit into a task.
+    """
+    cells = F.struct("position", "row_id", "texts", F.transform("texts", number).alias("numbers"))
+    charts = headed_rows(chart_rows, chart_headers(chart_rows)).groupBy("chart_id", "header").agg(F.array_sort(F.collect_list(cells)).alias("rows"))
+    named = F.array_position(F.transform("header", lambda h: h.contains("Label")), True).cast("int")
+    charts = charts.where(F.size("header") > 1).withColumn("label", F.greatest(F.coalesce(named, F.lit(0)) - 1, F.lit(0)))
+    others = F.filter(F.sequence(F.lit(0), F.size("header") - 1), lambda i: i != F.col("label"))
+    measures = F.filter(others, lambda i: F.exists("rows", lambda r: F.get(r["numbers"], i).isNotNull()))
+    charts = charts.withColumn("measures", measures).where(F.size("measures") > 0)
+    names = F.transform(F.concat(F.array("label"), "measures"), lambda i: F.get("header", i))
+
+    slices = pie_slices(chart_rows, "Label", "value").groupBy("chart_id").agg((F.every("drawable") & (F.count("*") <= 8)).alias("pie"))
+    kind = F.when(F.get("header", F.col("label")).contains("Year"), "LineChart").when(F.col("pie"), "PieChart").otherwise("BarChart")
+    charts = charts.join(slices, "chart_id", "left").select("chart_id", "rows", "label", "measures", names.alias("names"), kind.alias("graphtype"))
+
+    def values(r: Column) -> Column:
+        label = F.get(r["texts"], F.col("label")).cast("variant")
+        return F.concat(F.array(label), F.transform("measures", lambda i: F.get(r["numbers"], i).cast("variant")))
+
+    data = F.concat(F.array(F.transform("names", lambda n: n.cast("variant"))), F.transform("rows", values))
+    legend = F.struct(S.default_legend(F.col("graphtype"), F.col("names")).alias("position"))
+    options = F.struct(S.default_title(F.col("graphtype"), F.col("names")).alias("title"), legend.alias("legend"))
+    document = F.to_json(F.struct("graphtype", data.alias("data"), options.alias("options")), {"ignoreNullFields": "false"})
+    return charts.select("chart_id", "graphtype", document.alias("document"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the data folder
 
@@ -106,3 +138,8 @@ def drilldown_selected_items(spark: SparkSession, data_dir: str) -> DataFrame:
     items = selected_items(read_table(spark, data_dir, "chart_rows"), "product", "price", RANKS)
     shops = F.array(*[F.struct(F.lit(r.removeprefix("rank_")).alias("MartName"), F.get("cells", i).alias("rank")) for i, r in enumerate(RANKS)])
     return items.select("chart_id", "row_id", "title", F.inline(shops))
+
+
+def posted_chart_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every posted chart as a document that can be drawn again without a model."""
+    return chart_documents(read_table(spark, data_dir, "chart_rows"))
