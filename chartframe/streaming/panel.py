@@ -18,7 +18,7 @@ from chartframe.operators.panel import parse_int, trim_space
 from chartframe.plans.ingest import OBSERVATION_SCHEMA
 from chartframe.plans.upsert import STATE_COLUMNS, PanelStore
 from chartframe.session import fresh_path
-from chartframe.sources.tables import bounded_broadcast, read_table
+from chartframe.sources.tables import bounded_broadcast, read_table, table_files
 
 
 def split_cleaned(batch: DataFrame, entities: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,7 +83,7 @@ def panel_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = N
     store = PanelStore(spark, f"{base}/table")
     entities = read_table(spark, data_dir, "entity_codes")
     query = stream_panel(
-        spark, data_dir, entities, store, f"{base}/checkpoint", f"{base}/quarantine", glob="panel_observations.parquet"
+        spark, table_files(data_dir, "panel_observations"), entities, store, f"{base}/checkpoint", f"{base}/quarantine", glob="*"
     )
     query.awaitTermination()
     return store.table().select(*STATE_COLUMNS[:-1])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartframe.session import fresh_path
+from chartframe.sources.tables import table_files
 from chartframe.streaming.versions import VersionedResult
 
 REPLY_SCHEMA = T.StructType(
@@ -86,6 +87,6 @@ def reply_stream_stats(spark: SparkSession, data_dir: str, root: str | None = No
     """Run the log stream to completion and return the latest published statistics."""
     base = root or fresh_path(spark, "reply_stream")
     result = VersionedResult(spark, f"{base}/result")
-    query = stream_reply_stats(spark, data_dir, result, f"{base}/checkpoint", glob="model_replies.parquet")
+    query = stream_reply_stats(spark, table_files(data_dir, "model_replies"), result, f"{base}/checkpoint", glob="*")
     query.awaitTermination()
     return result.read()

@@ -1,9 +1,11 @@
 """Generated SQL, create-once ingest, restartable upserts, streams and bulk completion."""
 
 import csv
+import glob
 import io
 import json
 import os
+import shutil
 import uuid
 
 import pytest
@@ -291,3 +293,28 @@ def test_records_export_round_trip(spark, sf001):
     got = {(r.Country, r.Year): json.loads(r.record) for r in payloads.panel_records_export(spark, sf001).collect()}
     want = {(r.Country, r.Year): {"Country": r.Country, "Year": r.Year, "GDPPerCapita": r.GDPPerCapita} for r in panel.load_country_panel(spark, sf001).collect()}
     assert got == want
+
+
+def _calls_and_requests(spark, base: str, files: int) -> None:
+    """Made-up tables of ten rows, each as one file or as a folder of files."""
+    calls = spark.range(10).selectExpr(
+        "id as reply_id", "id as request_id", "'sql' as stage", "1 as attempt", "'m' as model", "'SELECT 1' as reply",
+        "cast(null as string) as error", "timestamp_ntz'2024-03-01 10:00:00' as replied_at", "cast(id as int) as latency_ms",
+    )
+    asked = spark.range(10).selectExpr(
+        "id as request_id", "id as session_id", "timestamp_ntz'2024-03-01 09:00:00' as submitted_at", "'table_flow' as app",
+        "'wine chart' as instruction", "array('a') as columns", "'BarChart' as graphtype",
+    )
+    for name, rows in (("model_replies", calls), ("chart_requests", asked)):
+        rows.repartition(files).write.parquet(f"{base}/{name}.parquet" if files > 1 else f"{base}/parts/{name}")
+        if files == 1:
+            (part,) = glob.glob(f"{base}/parts/{name}/*.parquet")
+            shutil.copy(part, f"{base}/{name}.parquet")
+    spark.createDataFrame([("wine", "vine_measures")], "keyword string, table_name string").write.parquet(f"{base}/route_keywords.parquet")
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_reply_stream_reads_tables_of_one_or_many_files(spark, tmp_path, files):
+    _calls_and_requests(spark, str(tmp_path), files)
+    (row,) = reply_stream.reply_stream_stats(spark, str(tmp_path)).collect()
+    assert (row.model, row.stage, row.calls, row.max_latency_ms) == ("m", "sql", 10, 9)
