@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from chartframe.operators.requests import keyword_lists, route
 from chartframe.session import fresh_path
-from chartframe.sources.tables import read_table
+from chartframe.sources.tables import read_table, table_files
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -53,7 +53,7 @@ def request_stream_routing(spark: SparkSession, data_dir: str, root: str | None
     base = root or fresh_path(spark, "request_stream")
     keywords = keyword_lists(read_table(spark, data_dir, "route_keywords"))
     query = stream_routing(
-        spark, data_dir, keywords, f"{base}/routed", f"{base}/checkpoint", glob="chart_requests.parquet"
+        spark, table_files(data_dir, "chart_requests"), keywords, f"{base}/routed", f"{base}/checkpoint", glob="*"
     )
     query.awaitTermination()
     return spark.read.parquet(f"{base}/routed")

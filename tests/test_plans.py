@@ -318,3 +318,10 @@ def test_reply_stream_reads_tables_of_one_or_many_files(spark, tmp_path, files):
     _calls_and_requests(spark, str(tmp_path), files)
     (row,) = reply_stream.reply_stream_stats(spark, str(tmp_path)).collect()
     assert (row.model, row.stage, row.calls, row.max_latency_ms) == ("m", "sql", 10, 9)
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_request_stream_reads_tables_of_one_or_many_files(spark, tmp_path, files):
+    _calls_and_requests(spark, str(tmp_path), files)
+    got = request_stream.request_stream_routing(spark, str(tmp_path)).collect()
+    assert sorted((r.request_id, r.table_name) for r in got) == [(k, "vine_measures") for k in range(10)]
