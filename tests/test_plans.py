@@ -15,7 +15,7 @@ from chartframe.functions.complete import batch_complete
 from chartframe.functions.labels import label_cast
 from chartframe.operators import panel, requests
 from chartframe.operators.payloads import to_records
-from chartframe.plans import ingest, upsert
+from chartframe.plans import apps, ingest, upsert
 from chartframe.plans import sql as plans_sql
 from chartframe.session import fresh_path
 from chartframe.sources import csv as csvsrc
@@ -325,3 +325,11 @@ def test_request_stream_reads_tables_of_one_or_many_files(spark, tmp_path, files
     _calls_and_requests(spark, str(tmp_path), files)
     got = request_stream.request_stream_routing(spark, str(tmp_path)).collect()
     assert sorted((r.request_id, r.table_name) for r in got) == [(k, "vine_measures") for k in range(10)]
+
+
+def test_result_sizes_count_shared_queries_once(spark):
+    # Copying the records to every request that shares the query would give 40 billion rows.
+    texts = "if(id = 0, 'SELECT id FROM range(3)', if(id = 1, 'SELECT id FROM range(9) WHERE id > 9', 'SELECT id FROM range(200000)'))"
+    checked = spark.range(200_000).selectExpr("id as request_id", "'ok' as status", f"{texts} as sql")
+    sizes = apps.result_sizes(spark, checked).groupBy("result_rows").count()
+    assert sorted(map(tuple, sizes.collect())) == [(3, 1), (200_000, 199_998)]
