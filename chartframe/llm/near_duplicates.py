@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartframe.llm.tables import components, likely_members, stored
+from chartframe.llm.tables import components, likely_members, stored_large
 from chartframe.llm.words import chunks, distinct_shingles, mix, ragged
 from chartframe.sources.tables import read_table
 
@@ -136,7 +136,7 @@ def links_between(sides: DataFrame, sets: DataFrame, size: int, percent: int) ->
     for rows that have a partner within the signature distance in their block.
     """
     distance = signature_distance(percent)
-    rows = stored(sides.join(sets.select(F.col("row").alias("node"), F.col("n_shingles").alias("n"), "signature"), "node"), "signed-sides")
+    rows = stored_large(sides.join(sets.select(F.col("row").alias("node"), F.col("n_shingles").alias("n"), "signature"), "node"), "signed-sides")
     weight = lambda first: F.ceil(F.sum(F.when(F.col("first") == first, F.col("n")).otherwise(0)) / BLOCK_SHINGLES).cast("int")
     splits = rows.groupBy("family").agg(weight(True).alias("firsts"), weight(False).alias("others")).where("firsts > 0 and others > 0")
     own = F.when(F.col("first"), F.col("firsts")).otherwise(F.col("others"))
@@ -181,7 +181,7 @@ def links_between(sides: DataFrame, sets: DataFrame, size: int, percent: int) ->
 
     by_block = lambda df: df.repartition("block").sortWithinPartitions("block")
     schema = "block long, node long, part long, n long, first boolean, signature binary"
-    near = stored(by_block(blocks).mapInArrow(with_partner, schema), "near-rows")
+    near = stored_large(by_block(blocks).mapInArrow(with_partner, schema), "near-rows")
     texts = likely_members(sets.select("row", "text"), "row", near.select("node"))
     texts = near.join(texts, F.col("node") == F.col("row")).drop("row")
     return by_block(texts).mapInArrow(link, "a long, b long")
@@ -198,9 +198,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     row of it has one) and ``kept``, true for the rows of that id.
     """
     distance = signature_distance(percent)
-    sets = stored(signed_rows(docs, size).withColumn("row", F.monotonically_increasing_id()), "signatures")
+    sets = stored_large(signed_rows(docs, size).withColumn("row", F.monotonically_increasing_id()), "signatures")
     classes = sets.where("n_shingles > 0").groupBy("f1", "f2").agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id"))
-    classes = stored(classes, "set-classes")
+    classes = stored_large(classes, "set-classes")
     firsts = sets.join(classes.select(F.col("node").alias("row")), "row")
 
     def list_keys(batches):
@@ -211,29 +211,29 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                 yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(keys.ravel().view(np.int64))], names=["node", "key"])
 
     spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = stored(firsts.select("row", "signature").repartition(spread), "first-signatures").mapInArrow(list_keys, "node long, key long")
-    members = stored(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "list-sizes")
-    lists = stored(likely_members(keys, "key", members.select("key")).join(members, "key"), "lists")
+    keys = stored_large(firsts.select("row", "signature").repartition(spread), "first-signatures").mapInArrow(list_keys, "node long, key long")
+    members = stored_large(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "list-sizes")
+    lists = stored_large(likely_members(keys, "key", members.select("key")).join(members, "key"), "lists")
     # A node that meets many others is near the middle of its group, so most of them link to it.
     met = lists.groupBy("node").agg(F.sum("members").alias("met")).withColumn("met", F.col("met") * (1 << 20) + F.pmod(F.xxhash64("node"), F.lit(1 << 20)))
     leads = lists.join(met, "node").groupBy("key").agg(F.max_by("node", "met").alias("family"))
-    led = stored(lists.join(leads, "key").where("node <> family").select("family", "node").distinct(), "led")
+    led = stored_large(lists.join(leads, "key").where("node <> family").select("family", "node").distinct(), "led")
 
     one = F.lit(True)
     leaders = led.select("family", F.col("family").alias("node")).distinct().withColumn("first", one)
     sides = led.withColumn("first", ~one).unionByName(leaders).withColumn("part", F.col("node"))
-    links = stored(links_between(sides, sets, size, percent), "links")
-    known = stored(components(links), "components")
+    links = stored_large(links_between(sides, sets, size, percent), "links")
+    known = stored_large(components(links), "components")
 
     part_of = lambda node, name: known.select(F.col("id").alias(node), F.col("component").alias(name))
     parts = led.join(part_of("node", "part"), "node", "left").join(part_of("family", "lead_part"), "family", "left")
     parts = parts.select("family", "node", F.coalesce("part", "node").alias("part"), F.coalesce("lead_part", "family").alias("lead_part"))
-    parts = stored(parts, "led-parts")
+    parts = stored_large(parts, "led-parts")
     apart = parts.where("part <> lead_part").withColumn("first", one)
     sides = parts.withColumn("first", ~one).unionByName(apart).drop("lead_part")
-    more = stored(links_between(sides, sets, size, percent), "links")
+    more = stored_large(links_between(sides, sets, size, percent), "links")
     if not more.isEmpty():
-        known = stored(components(links.unionByName(more)), "components")
+        known = stored_large(components(links.unionByName(more)), "components")
 
     groups = classes.join(known, F.col("node") == F.col("id"), "left").withColumn("group", F.coalesce("component", "node"))
     least = groups.groupBy("group").agg(F.min("least_id").alias("component_id"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartframe.llm.tables import components, likely_members, stored
+from chartframe.llm.tables import components, likely_members, stored_large
 from chartframe.llm.words import LOWER, chunks, distinct_shingles, mix, prefix_hashes, ragged, shingle_hashes, string_hashes, word_bounds
 from chartframe.sources.tables import read_table
 
@@ -189,7 +189,7 @@ def linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
     splits = ids.distinct().groupBy("family").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("splits"))
     side = lambda c: F.pmod(F.xxhash64(c), F.col("splits"))
     blocks = pairs.join(splits, "family").select(F.xxhash64("family", side("a"), side("b")).alias("block"), "a", "b")
-    blocks = stored(blocks, "blocks")
+    blocks = stored_large(blocks, "blocks")
     needed = blocks.select("block", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = likely_members(docs.select("doc_id", "text").where("text is not null"), "doc_id", needed.select("doc_id"))
     texts = needed.join(texts, "doc_id").select("block", F.col("doc_id").alias("a"), F.lit(None).cast("long").alias("b"), "text")
@@ -251,25 +251,25 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     id reachable by links. Ids that occur on several rows are one node with all their texts;
     rows without an id are not linked and get no component.
     """
-    sets = stored(shingle_sets(docs, size, percent), "shingle-sets")
+    sets = stored_large(shingle_sets(docs, size, percent), "shingle-sets")
     classes = sets.where("n_shingles > 0 and doc_id is not null").groupBy("f1", "f2").agg(F.min("doc_id").alias("class_id"))
-    sets = stored(sets.join(classes, ["f1", "f2"], "left").drop("f1", "f2"), "set-classes")
+    sets = stored_large(sets.join(classes, ["f1", "f2"], "left").drop("f1", "f2"), "set-classes")
     firsts = sets.where("doc_id = class_id").dropDuplicates(["doc_id", "n_shingles", "rarest"])
 
     boundary = subset_boundary(firsts, percent)
-    links = stored(subset_links(firsts, boundary, percent), "links")
+    links = stored_large(subset_links(firsts, boundary, percent), "links")
 
     rare = F.slice("rarest", 1, (F.col("n_shingles") - F.ceil(percent * F.col("n_shingles") / 100) + 1).cast("int"))
     large = firsts.where(100 * F.col("n_shingles") >= percent * (boundary + 1))
     rows = large.select("doc_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode(rare).alias("pos", "shingle"))
-    members = stored(rows.groupBy("shingle").agg(F.count("*").alias("members")).where("members > 1"), "list-sizes")
-    lists = stored(likely_members(rows, "shingle", members.select("shingle")).join(members, "shingle"), "lists")
+    members = stored_large(rows.groupBy("shingle").agg(F.count("*").alias("members")).where("members > 1"), "list-sizes")
+    lists = stored_large(likely_members(rows, "shingle", members.select("shingle")).join(members, "shingle"), "lists")
     # A set whose rare shingles stand in long lists is near the middle of its group, so most of the group links to it.
     met = lists.groupBy("doc_id").agg((F.sum("members") / F.max("n")).alias("met"))
     lists = lists.drop("members").join(met, "doc_id")
     order = F.struct("met", F.xxhash64("doc_id"))
     leads = lists.groupBy("shingle").agg(F.max_by(F.struct(F.col("doc_id").alias("lead"), F.col("n").alias("lead_n")), order).alias("of"))
-    lists = stored(lists.drop("met").join(leads.select("shingle", "of.*"), "shingle"), "led-lists")
+    lists = stored_large(lists.drop("met").join(leads.select("shingle", "of.*"), "shingle"), "led-lists")
 
     def sizes_fit(n: str, m: str):
         return (100 * F.col(n) >= percent * F.col(m)) & (100 * F.col(m) >= percent * F.col(n))
@@ -278,13 +278,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     first_pairs = led.groupBy(F.least("doc_id", "lead").alias("a"), F.greatest("doc_id", "lead").alias("b")).agg(
         F.min("lead").alias("family"), F.count("*").alias("lists"), F.min("n").alias("n")
     )
-    first_pairs = stored(first_pairs.where(100 * F.col("lists") >= LEADER_PERCENT * F.col("n")).drop("lists", "n"), "pairs")
-    links = stored(links.unionByName(linked(first_pairs, docs, size, percent)), "links")
+    first_pairs = stored_large(first_pairs.where(100 * F.col("lists") >= LEADER_PERCENT * F.col("n")).drop("lists", "n"), "pairs")
+    links = stored_large(links.unionByName(linked(first_pairs, docs, size, percent)), "links")
 
-    known = stored(components(links), "components")
+    known = stored_large(components(links), "components")
     lists = lists.join(known, F.col("doc_id") == F.col("id"), "left").withColumn("part", F.coalesce("component", "doc_id")).drop("id", "component")
     of_lead = known.select(F.col("id").alias("lead"), "component")
-    lists = stored(lists.join(of_lead, "lead", "left").withColumn("lead_part", F.coalesce("component", "lead")).drop("component"), "lists")
+    lists = stored_large(lists.join(of_lead, "lead", "left").withColumn("lead_part", F.coalesce("component", "lead")).drop("component"), "lists")
     apart = lists.where("part <> lead_part").select("shingle", F.col("doc_id").alias("x"), F.col("n").alias("xn"), F.col("pos").alias("xpos"), F.col("part").alias("xpart"))
     once = (F.col("part") == F.col("lead_part")) | (F.col("doc_id") > F.col("x"))
     meet = apart.join(lists, "shingle").where((F.col("part") != F.col("xpart")) & once & sizes_fit("n", "xn") & F.expr(early(percent)))
@@ -292,9 +292,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         F.min("lead").alias("family"), F.count("*").alias("shared"), F.max(F.expr(least_shared(percent))).alias("needed")
     )
     pairs = pairs.where("shared >= needed").select("a", "b", "family").join(first_pairs, ["a", "b"], "left_anti")
-    more = stored(linked(stored(pairs, "pairs"), docs, size, percent), "links")
+    more = stored_large(linked(stored_large(pairs, "pairs"), docs, size, percent), "links")
     if not more.isEmpty():
-        known = stored(components(links.unionByName(more)), "components")
+        known = stored_large(components(links.unionByName(more)), "components")
 
     found = sets.join(known, F.col("class_id") == F.col("id"), "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"))

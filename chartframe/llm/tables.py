@@ -20,6 +20,15 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_large(df: DataFrame, kind: str) -> DataFrame:
+    """Like ``stored``, for tables that grow with the corpus: joins with them shuffle both sides.
+
+    Ids and hashes take up many times their file size in memory. By the size of its files Spark
+    would take such a table for a small one, gather it on the driver and send it to every executor.
+    """
+    return stored(df, kind).hint("merge")
+
+
 def likely_members(df: DataFrame, key: str, keys: DataFrame, others: bool = False) -> DataFrame:
     """Rows of ``df`` whose ``key`` is in the one column of ``keys``, and a few others.
 
@@ -54,20 +63,20 @@ def components(links: DataFrame) -> DataFrame:
     links accordingly. The order is random with respect to the ids, so chains shrink by a
     constant factor a round. Returns (id, component), component being the smallest id.
     """
-    edges = stored(links.where("a <> b").select("a", "b").distinct(), "links")
+    edges = stored_large(links.where("a <> b").select("a", "b").distinct(), "links")
     roots = None
     while roots is None or not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min_by("b", F.xxhash64("b")).alias("b"))
         to = F.when(F.xxhash64("b") < F.xxhash64("a"), F.col("b")).otherwise(F.col("a"))
-        step = stored(least.select(F.col("a").alias("node"), to.alias("to")), "steps")
+        step = stored_large(least.select(F.col("a").alias("node"), to.alias("to")), "steps")
         if roots is None:
             roots = step.select(F.col("node").alias("id"), F.col("to").alias("root"))
         else:
             roots = roots.join(step, F.col("root") == F.col("node"), "left").select("id", F.coalesce("to", "root").alias("root"))
-        roots = stored(roots, "roots")
+        roots = stored_large(roots, "roots")
         moved = edges.join(step, F.col("a") == F.col("node")).select(F.col("to").alias("a"), "b")
         moved = moved.join(step, F.col("b") == F.col("node")).select("a", F.col("to").alias("b"))
-        edges = stored(moved.where("a <> b").distinct(), "links")
+        edges = stored_large(moved.where("a <> b").distinct(), "links")
     smallest = roots.groupBy("root").agg(F.min("id").alias("component"))
     return roots.join(smallest, "root").select("id", "component")

@@ -13,7 +13,7 @@ from chartframe.llm.decontamination import contained_items
 from chartframe.llm.ngram_join import similar_documents
 from chartframe.llm.packing import pack
 from chartframe.llm.secrets import find_secrets, redact
-from chartframe.llm.tables import stored
+from chartframe.llm.tables import stored, stored_large
 from chartframe.llm.tokens import tokenizer_definition
 from chartframe.llm.toxicity import labelled_texts, score_toxicity
 from chartframe.sources.tables import read_table
@@ -49,10 +49,10 @@ def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     repeated id are judged apart. Texts without words are similar to nothing, so all of them stay.
     Equal rows can only be told apart by a number, so the documents are written once with one.
     """
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-rows")
+    rows = stored_large(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-rows")
     groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text"), size=5, percent=80)
     groups = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", F.col("doc.doc_id").alias("id")), "row")
-    groups = stored(groups, "similar-rows")
+    groups = stored_large(groups, "similar-rows")
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("first"))
     later = groups.join(first, "component_id").where("row <> first").select("row")
     return rows.join(later, "row", "left_anti").select("doc.*")

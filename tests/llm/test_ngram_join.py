@@ -69,3 +69,9 @@ def test_subset_sizes_cover_every_partner():
                 need = J.least_overlap(n, m, percent)
                 if need <= min(n, m):
                     assert need in J.subset_sizes(n, percent)
+
+
+def test_tables_that_grow_with_the_corpus_are_not_gathered_on_the_driver(spark, documents):
+    found = J.similar_documents(documents(varied_rows(7)), size=4, percent=85)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
