@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartframe.operators import panel as P
+from chartframe.session import spread
 from chartframe.sources.tables import read_table
 
 SERIES = ["indicator_code", "Country"]
@@ -111,14 +112,15 @@ def series_changes(cells: DataFrame) -> DataFrame:
     cell = Window.partitionBy(*P.PANEL_KEY).orderBy("fetched_at", "obs_id")
     final = F.last("value").over(cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     differs = lambda value: (~value.eqNullSafe(F.col("final"))).cast("int")
-    rows = cells.select("*", final.alias("final"), F.lag("value").over(cell).alias("last"), (F.row_number().over(cell) == 1).alias("new"))
+    rows = spread(cells.select(*P.PANEL_KEY, "fetched_at", "obs_id", "value"), *P.PANEL_KEY)
+    rows = rows.select("*", final.alias("final"), F.lag("value").over(cell).alias("last"), (F.row_number().over(cell) == 1).alias("new"))
     changes = rows.select(
         *SERIES,
         F.col("fetched_at").alias("at"),
         F.col("new").cast("int").alias("existing"),
         (differs(F.col("value")) - F.when(F.col("new"), 0).otherwise(differs(F.col("last")))).alias("differing"),
     )
-    return changes.groupBy(*SERIES, "at").agg(F.sum("existing").alias("existing"), F.sum("differing").alias("differing"))
+    return changes.where("existing <> 0 or differing <> 0")
 
 
 def outdated_charts(asked: DataFrame, cells: DataFrame) -> DataFrame:
@@ -127,14 +129,16 @@ def outdated_charts(asked: DataFrame, cells: DataFrame) -> DataFrame:
     ``asked`` has a row for each request and series. Series without any cell are left out.
     """
     changes = series_changes(cells.join(asked.select(*SERIES).distinct(), SERIES, "left_semi"))
-    now = changes.groupBy(*SERIES).agg(F.sum("existing").alias("cells_now"))
     asked = asked.select(*SERIES, F.col("submitted_at").alias("at"), "request_id")
+    timeline = spread(changes.unionByName(asked, allowMissingColumns=True), *SERIES)
+    series = Window.partitionBy(*SERIES).orderBy("at")
     # The frame takes in everything up to the same moment.
-    so_far = Window.partitionBy(*SERIES).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    timeline = changes.unionByName(asked, allowMissingColumns=True)
+    so_far = series.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    always = series.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     total = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0))
-    then = timeline.select(*SERIES, "request_id", total("existing").alias("cells_then"), total("differing").alias("changed")).where("request_id is not null")
-    return then.join(now, SERIES).select("request_id", *SERIES, "cells_then", "changed", (F.col("cells_now") - F.col("cells_then")).alias("added"))
+    found = timeline.select("*", total("existing").alias("cells_then"), total("differing").alias("changed"), F.sum("existing").over(always).alias("cells_now"))
+    found = found.where("request_id is not null and cells_now is not null")
+    return found.select("request_id", *SERIES, "cells_then", "changed", (F.col("cells_now") - F.col("cells_then")).alias("added"))
 
 
 # ---------------------------------------------------------------------------

@@ -62,6 +62,12 @@ def test_charts_are_outdated_by_later_values(spark):
     assert got == [(1000, 1, 0, 4), (1001, 3, 0, 2), (1002, 4, 1, 1), (1003, 5, 0, 0)]
 
 
+def test_series_are_dealt_over_all_shuffle_partitions(spark):
+    cells = spark.range(40).selectExpr("'a' AS indicator_code", "concat('c', id % 9) AS Country", "2000 AS Year", "id AS obs_id", "double(id) AS value", "timestamp_ntz'2024-01-01' AS fetched_at")
+    asked = cells.selectExpr("obs_id AS request_id", "indicator_code", "Country", "fetched_at AS submitted_at")
+    assert V.outdated_charts(asked, cells).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_names_inside_longer_names_do_not_count(spark):
     names = [("population", "p"), ("urban share of population", "u"), ("population growth (%)", "g"), ("guinea", "G"), ("guinea-bissau", "B"), ("aa", "2"), ("aaa", "3")]
     texts = {
