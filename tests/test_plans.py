@@ -333,3 +333,8 @@ def test_result_sizes_count_shared_queries_once(spark):
     checked = spark.range(200_000).selectExpr("id as request_id", "'ok' as status", f"{texts} as sql")
     sizes = apps.result_sizes(spark, checked).groupBy("result_rows").count()
     assert sorted(map(tuple, sizes.collect())) == [(3, 1), (200_000, 199_998)]
+
+
+def test_dataset_app_binds_series_of_all_tables_in_one_pass(spark, sf001):
+    plan = apps.dataset_app_end_to_end(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate posexplode") == 1
