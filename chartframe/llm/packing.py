@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartframe.llm.tables import stored
-from chartframe.llm.tokens import encoder, tokenizer_definition
+from chartframe.llm.tokens import ENCODED_BYTES, encoder, tokenizer_definition
 from chartframe.llm.words import chunks
 from chartframe.sources.tables import read_table
 
@@ -163,7 +163,7 @@ def pack(docs: DataFrame, definition: str, end_id: int, length: int = 4096, mixt
     def tokenise(batches):
         task, given = TaskContext.get().partitionId(), {}
         for batch in batches:
-            for part, data, bounds in chunks(batch):
+            for part, data, bounds in chunks(batch, size=ENCODED_BYTES):
                 ids, counts = encoder(definition).encode(data, bounds, end_id)
                 before = np.zeros(len(counts), np.int64)
                 for k, (source, n) in enumerate(zip(part.column("source").to_pylist(), counts.tolist())):

@@ -1,10 +1,10 @@
 """Tokenising Arrow batches of texts, each distinct word once.
 
-The tokenizers used here never merge across the end of a word, so a text's ids are those of
-its pieces, a piece being a word with the white space before it. Encoding every distinct
-piece once is several times faster than encoding whole texts and gives the same ids. Texts
-with white space outside ASCII are encoded whole, as a tokenizer may join it with its
-neighbours.
+The tokenizers used here never merge across the end of a word, nor a letter with a full stop or
+the like after it, so a text's ids are those of its pieces: a word with the white space before
+it, and what follows from such a mark on. Encoding every distinct piece once is several times
+faster than encoding whole texts and gives the same ids. Texts with white space outside ASCII
+are encoded whole, as a tokenizer may join it with its neighbours.
 """
 
 from __future__ import annotations
@@ -20,6 +20,12 @@ from chartframe.llm.words import ragged, word_bounds
 
 #: Pieces remembered by a worker before it starts afresh.
 REMEMBERED = 1_000_000
+#: Bytes of text to encode at once. In larger chunks more pieces repeat, and each is looked up once a chunk.
+ENCODED_BYTES = 4 << 20
+LETTER = np.zeros(256, bool)
+LETTER[[*range(65, 91), *range(97, 123)]] = True
+MARK = np.zeros(256, bool)
+MARK[list(b"!,.:;?")] = True
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -82,6 +88,7 @@ class PieceEncoder:
     def encode(self, data: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, ``end_id`` after each, and how many each text has."""
         _, ends, _ = word_bounds(data, bounds)
+        ends = np.concatenate([ends, np.flatnonzero(LETTER[data[:-1]] & MARK[data[1:]]) + 1])
         odd = np.flatnonzero(odd_space(data, bounds))
         if len(odd):
             whole = np.searchsorted(bounds, ends, side="left") - 1

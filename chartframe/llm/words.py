@@ -23,8 +23,8 @@ LOWER[65:91] += 32
 _powers: dict[str, np.ndarray] = {}
 
 
-def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of the batch with the bytes of their texts and each text's bounds in them."""
+def chunks(batch: pa.RecordBatch, column: str = "text", size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of the batch with the bytes of their texts, about ``size``, and each text's bounds in them."""
     texts = batch.column(column)
     if texts.null_count:
         texts = texts.fill_null("")
@@ -37,7 +37,7 @@ def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
     raw = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(bounds, bounds[first] + CHUNK_BYTES, side="right")) - 1
+        last = int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
         yield (batch.slice(first, last - first), raw[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
         first = last

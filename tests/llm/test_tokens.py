@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from chartframe.llm import packing, token_files
-from chartframe.llm.tokens import tokenizer_definition
+from chartframe.llm.tokens import PieceEncoder, tokenizer_definition
 
 # Made-up texts with odd white space, control strings and incomplete words.
 ODD = [None, "", " ", "\n\n  ", "One  two \n three", "it's <|endoftext|> now", "a  b", "tail \n", "x" * 300, "É́ e ́", "12 345\t6,7", "\x1c a \x1d\x1e b"]
@@ -102,3 +102,12 @@ def test_empty_table(spark, documents, tmp_path):
     assert packing.pack(documents([]), tokenizer_definition("word_bpe_49k.json"), 2).count() == 0
     token_files.write_token_files(documents([]), f"{tmp_path}/none", tokenizer_definition("byte_bpe_50k.json"), 0)
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows():
+    encoder = PieceEncoder(tokenizer_definition("word_bpe_49k.json"))
+    text = "an egg egg, egg. egg; it's egg!? egg"
+    data = np.frombuffer(text.encode(), np.uint8)
+    ids, _ = encoder.encode(data, np.array([0, len(data)]), 2)
+    assert ids.tolist() == whole_text_ids("word_bpe_49k.json", text, 2)
+    assert [p for p in encoder.known if "egg" in p] == [" egg"]
