@@ -127,23 +127,32 @@ def block_rows(block: pa.RecordBatch) -> dict[str, np.ndarray]:
     return rows | {"signature": signature_matrix(block.column("signature"))}
 
 
-def links_between(sides: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets of a family that are not connected yet.
+def family_blocks(sides: DataFrame, sets: DataFrame) -> DataFrame:
+    """Blocks in which the rows of a family marked as ``first`` meet all its others.
 
-    ``sides`` has ``family``, ``node``, ``part`` (the component so far) and ``first``: rows for
-    which it is true are compared with the others of their family. Both sides are split into
-    groups of about ``BLOCK_SHINGLES``, and each pair of groups forms a block. Texts travel only
-    for rows that have a partner within the signature distance in their block.
+    ``sides`` has ``family``, ``node``, ``part`` and ``first``, ``sets`` the ``node``, its set's size
+    ``n`` and a ``signature``. Both sides are split into groups of about ``BLOCK_SHINGLES``, and each
+    pair of groups forms a block.
     """
-    distance = signature_distance(percent)
-    rows = stored_large(sides.join(sets.select(F.col("row").alias("node"), F.col("n_shingles").alias("n"), "signature"), "node"), "signed-sides")
+    rows = stored_large(sides.join(sets, "node"), "signed-sides")
     weight = lambda first: F.ceil(F.sum(F.when(F.col("first") == first, F.col("n")).otherwise(0)) / BLOCK_SHINGLES).cast("int")
     splits = rows.groupBy("family").agg(weight(True).alias("firsts"), weight(False).alias("others")).where("firsts > 0 and others > 0")
     own = F.when(F.col("first"), F.col("firsts")).otherwise(F.col("others"))
     met = F.explode(F.sequence(F.lit(0), F.when(F.col("first"), F.col("others")).otherwise(F.col("firsts")) - 1))
     rows = rows.join(splits, "family").withColumn("mine", F.pmod(F.xxhash64("node"), own).cast("int")).withColumn("met", met)
     pair = F.when(F.col("first"), F.struct("mine", "met")).otherwise(F.struct(F.col("met").alias("mine"), F.col("mine").alias("met")))
-    blocks = rows.select(F.xxhash64("family", pair).alias("block"), "node", "part", "n", "first", "signature")
+    return rows.select(F.xxhash64("family", pair).alias("block"), "family", "node", "part", "n", "first", "signature")
+
+
+def links_between(sides: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets of a family that are not connected yet.
+
+    ``sides`` has ``family``, ``node``, ``part`` (the component so far) and ``first``: rows for
+    which it is true are compared with the others of their family, in blocks. Texts travel only
+    for rows that have a partner within the signature distance in their block.
+    """
+    distance = signature_distance(percent)
+    blocks = family_blocks(sides, sets.select(F.col("row").alias("node"), F.col("n_shingles").alias("n"), "signature")).drop("family")
 
     def with_partner(batches):
         for block in runs(batches, "block"):

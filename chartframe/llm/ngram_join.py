@@ -10,8 +10,8 @@ at which one way takes over from the other is the one at which it gets cheaper o
 Groups of many similar documents are not expanded into all pairs. Every inverted list first
 compares its members with one leader, the member that shares its rare shingles with most
 others. Only members that this leaves outside the leader's component are then compared with
-the rest of the list. No link between components is lost, as both steps together look at every
-pair that is not connected already.
+the rest of the leader's lists, in blocks of bounded size that return only pairs that may link.
+No link between components is lost, as both steps together look at every pair that is not connected already.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartframe.llm.near_duplicates import family_blocks, runs
 from chartframe.llm.tables import components, likely_members, stored_large
 from chartframe.llm.words import LOWER, chunks, distinct_shingles, mix, prefix_hashes, ragged, shingle_hashes, string_hashes, word_bounds
 from chartframe.sources.tables import read_table
@@ -65,9 +66,10 @@ def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
     """
 
     def blocks(counts: np.ndarray):
-        counts = np.minimum(counts, (1 << 32) - 1).astype(np.uint32).reshape(-1, BLOCK_SLOTS)
+        counts = counts.reshape(-1, BLOCK_SLOTS)
         for k in np.flatnonzero(counts.any(axis=1)):
-            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([counts[k].tobytes()], pa.binary())], names=["block", "counts"])
+            block = np.minimum(counts[k], (1 << 32) - 1).astype(np.uint32).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([block], pa.binary())], names=["block", "counts"])
 
     def count(batches):
         counts = np.zeros(1 << SLOT_BITS, np.int64)
@@ -76,7 +78,8 @@ def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
                 data = LOWER[data]
                 starts, ends, ranges = word_bounds(data, bounds)
                 h = shingle_hashes(string_hashes(prefix_hashes(data), starts, ends), ranges, size)[0]
-                counts += np.bincount(slots(h), minlength=len(counts))
+                found, n = np.unique(slots(h), return_counts=True)
+                counts[found] += n
         yield from blocks(counts)
 
     def add(batches):
@@ -223,22 +226,43 @@ def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(both) - shared)
 
 
-def least_shared(percent: int) -> str:
-    """SQL for how many of their rarest shingles linked sets of n and xn shingles share.
+def sharing_pairs(blocks: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, family) of sets in a block that share as many of their rarest shingles as linked sets do.
 
-    Of either set, no more shingles than its size less the demanded overlap are missing in
-    the other. So the first k shared ones stand before that number plus k in both orders. Two
-    per cent of the smaller set are asked for, as far as the lists reach, and one at least.
+    Only pairs of different parts are looked at. Of either set, no more shingles than its size less
+    the demanded overlap are missing in the other. So the first k shared ones stand before that
+    number plus k in both orders. Two per cent of the smaller set are asked for, as far as the
+    lists reach, and one at least. The signature of a set has its rare shingles that others share,
+    each with its position.
     """
-    need = f"ceil({percent} * (n + xn) / {100 + percent})"
-    reach = [f"{need} - ceil({percent} * {m} / 100) + 1" for m in ("n", "xn")]
-    return f"least(1 + floor(least(n, xn) / 50), {reach[0]}, {reach[1]})"
 
-
-def early(percent: int) -> str:
-    """SQL for whether a shared shingle can be among those that ``least_shared`` counts."""
-    need = f"ceil({percent} * (n + xn) / {100 + percent})"
-    return f"pos < n - {need} + {least_shared(percent)} and xpos < xn - {need} + {least_shared(percent)}"
+    def pairs(batches):
+        for block in runs(batches, "block"):
+            node, part, n = (block.column(c).to_numpy() for c in ("node", "part", "n"))
+            first = block.column("first").to_numpy(zero_copy_only=False)
+            lists = block.column("signature")
+            shingles, position = (c.to_numpy() for c in lists.flatten().flatten())
+            starts = np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
+            order = np.argsort(shingles, kind="stable")
+            listed, owner = shingles[order], np.repeat(np.arange(len(n)), np.diff(starts))[order]
+            place = position[order]
+            for x in np.flatnonzero(first):
+                mine = shingles[starts[x] : starts[x + 1]]
+                at = np.searchsorted(listed, mine)
+                found = np.searchsorted(listed, mine, side="right") - at
+                at, before = ragged(at, found), np.repeat(position[starts[x] : starts[x + 1]], found)
+                y = owner[at]
+                need = -(-percent * (n[y] + n[x]) // (100 + percent))
+                asked = np.minimum(1 + np.minimum(n[y], n[x]) // 50, need + 1 + np.minimum(-percent * n[y] // 100, -percent * n[x] // 100))
+                fit = ~first[y] & (part[y] != part[x]) & (100 * n[y] >= percent * n[x]) & (100 * n[x] >= percent * n[y])
+                fit &= (place[at] < n[y] - need + asked) & (before < n[x] - need + asked)
+                y, k, shared = np.unique(y[fit], return_index=True, return_counts=True)
+                y = y[shared >= asked[fit][k]]
+                if len(y):
+                    columns = np.minimum(node[x], node[y]), np.maximum(node[x], node[y]), np.repeat(block.column("family")[0].as_py(), len(y))
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["a", "b", "family"])
+
+    return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(pairs, "a long, b long, family long")
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -271,10 +295,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     leads = lists.groupBy("shingle").agg(F.max_by(F.struct(F.col("doc_id").alias("lead"), F.col("n").alias("lead_n")), order).alias("of"))
     lists = stored_large(lists.drop("met").join(leads.select("shingle", "of.*"), "shingle"), "led-lists")
 
-    def sizes_fit(n: str, m: str):
-        return (100 * F.col(n) >= percent * F.col(m)) & (100 * F.col(m) >= percent * F.col(n))
-
-    led = lists.where((F.col("doc_id") != F.col("lead")) & sizes_fit("n", "lead_n"))
+    led = lists.where(f"doc_id <> lead and 100 * n >= {percent} * lead_n and 100 * lead_n >= {percent} * n")
     first_pairs = led.groupBy(F.least("doc_id", "lead").alias("a"), F.greatest("doc_id", "lead").alias("b")).agg(
         F.min("lead").alias("family"), F.count("*").alias("lists"), F.min("n").alias("n")
     )
@@ -285,13 +306,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     lists = lists.join(known, F.col("doc_id") == F.col("id"), "left").withColumn("part", F.coalesce("component", "doc_id")).drop("id", "component")
     of_lead = known.select(F.col("id").alias("lead"), "component")
     lists = stored_large(lists.join(of_lead, "lead", "left").withColumn("lead_part", F.coalesce("component", "lead")).drop("component"), "lists")
-    apart = lists.where("part <> lead_part").select("shingle", F.col("doc_id").alias("x"), F.col("n").alias("xn"), F.col("pos").alias("xpos"), F.col("part").alias("xpart"))
-    once = (F.col("part") == F.col("lead_part")) | (F.col("doc_id") > F.col("x"))
-    meet = apart.join(lists, "shingle").where((F.col("part") != F.col("xpart")) & once & sizes_fit("n", "xn") & F.expr(early(percent)))
-    pairs = meet.groupBy(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).agg(
-        F.min("lead").alias("family"), F.count("*").alias("shared"), F.max(F.expr(least_shared(percent))).alias("needed")
-    )
-    pairs = pairs.where("shared >= needed").select("a", "b", "family").join(first_pairs, ["a", "b"], "left_anti")
+    parts = lists.select(F.col("lead").alias("family"), F.col("doc_id").alias("node"), "part", "lead_part").distinct()
+    apart = stored_large(parts.where("part <> lead_part").withColumn("first", F.lit(True)), "apart")
+    others = likely_members(parts, "family", apart.select("family")).withColumn("first", F.lit(False))
+    listed = likely_members(lists, "doc_id", others.select("node")).groupBy(F.col("doc_id").alias("node"), F.col("n").cast("long").alias("n"))
+    signed = listed.agg(F.collect_list(F.struct("shingle", "pos")).alias("signature"))
+    pairs = sharing_pairs(family_blocks(apart.unionByName(others).drop("lead_part"), signed), percent)
+    pairs = pairs.groupBy("a", "b").agg(F.min("family").alias("family")).join(first_pairs, ["a", "b"], "left_anti")
     more = stored_large(linked(stored_large(pairs, "pairs"), docs, size, percent), "links")
     if not more.isEmpty():
         known = stored_large(components(links.unionByName(more)), "components")

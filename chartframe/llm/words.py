@@ -1,6 +1,6 @@
 """Vectorised word and byte-string hashing over Arrow batches of texts.
 
-A chunk is a slice of a batch of at most about two megabytes of text (or one longer
+A chunk is a slice of a batch of at most about one megabyte of text (or one longer
 document), so that the numpy arrays derived from it stay small whatever the table holds.
 Words are maximal runs of bytes other than space, tab, newline, vertical tab, form feed
 and carriage return. Null texts count as empty.
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 SPACE = np.zeros(256, dtype=bool)

@@ -75,3 +75,12 @@ def test_tables_that_grow_with_the_corpus_are_not_gathered_on_the_driver(spark,
     found = J.similar_documents(documents(varied_rows(7)), size=4, percent=85)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_sets_that_share_many_rare_shingles_give_one_row(spark):
+    shared = [(100 + k, k) for k in range(8)]
+    rows = [(1, 9, node, node, 50, first, shared) for node in (4, 5, 6) for first in (True, False)]
+    rows += [(1, 9, 7, 7, 50, False, [(7, 0), (100, 1)]), (1, 9, 8, 4, 50, True, shared[:1])]
+    schema = "block long, family long, node long, part long, n long, first boolean, signature array<struct<shingle: long, pos: int>>"
+    found = J.sharing_pairs(spark.createDataFrame(rows, schema), 85).collect()
+    assert sorted(map(tuple, found)) == sorted(2 * [(4, 5, 9), (4, 6, 9), (5, 6, 9)])
