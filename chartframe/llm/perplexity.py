@@ -2,15 +2,17 @@
 
 The model is an interpolated n-gram model over the bytes of a text with modified Kneser-Ney
 discounts, so it needs no vocabulary and serves all languages alike. Every n-gram of the trusted
-texts is in it. Its tables stay in Spark, dealt by the two bytes before the last: an n-gram, its
-shorter forms and all their contexts then lie in one partition. The documents are dealt into
-parts, each part asks these partitions once for every different n-gram it has, and the answers
-come back to its texts. A text passes if its perplexity is no higher than a quantile of the
+texts is in it. A model of up to ``SENT_GRAMS`` n-grams is sent to every task, and texts are rated
+where they are read. The tables of a larger one stay in Spark, dealt by the two bytes before the
+last: an n-gram, its shorter forms and all their contexts then lie in one partition. The documents
+are dealt into parts, each part asks these partitions once for every different n-gram it has, and
+the answers come back to its texts. Both ways give the same perplexities. A text passes if its perplexity is no higher than a quantile of the
 trusted texts in its language.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartframe.llm.tables import likely_members, stored
+from chartframe.llm.tables import likely_members, stored, stored_large
 from chartframe.llm.words import chunks
 from chartframe.sources.tables import read_table
 
@@ -27,6 +29,8 @@ ORDER = 5
 SHORT = 2
 #: Bytes of text in a part of the documents, on average.
 PART_BYTES = 16 << 20
+#: N-grams of a model that every task gets whole, in about 50 MB.
+SENT_GRAMS = 1 << 21
 #: Share of the trusted texts of a language that pass.
 QUANTILE = 0.99
 
@@ -128,8 +132,43 @@ def look_up_grams(wanted: DataFrame, counts: DataFrame, less: list[list[float]],
     return rows.repartition(partitions, before_last).sortWithinPartitions("size").mapInArrow(answer, "part long, gram long, log_p double")
 
 
+def rate_texts(batch: pa.RecordBatch, answers: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Perplexities of the texts; ``answers`` gives sorted n-grams, all of those asked for, and their ``log_p``."""
+    for rows, data, bounds in chunks(batch):
+        gram = grams(data, bounds).view(np.int64)
+        known, log_p = answers(gram)
+        sums = np.r_[0, np.cumsum(log_p[np.searchsorted(known, gram)])][bounds]
+        n = np.diff(bounds)
+        value = pa.array(np.exp(-np.diff(sums) / np.maximum(n, 1)), mask=n == 0)
+        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("lang"), value], names=["doc_id", "lang", "perplexity"])
+
+
 def add_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Perplexity per byte of every text: ``doc_id``, ``lang`` and ``perplexity`` (null if empty)."""
+    counts, less = train(trusted)
+    if counts.count() <= SENT_GRAMS:
+        return rate_by_sent_model(docs, counts, less)
+    return rate_by_parts(docs, counts, less)
+
+
+def rate_by_sent_model(docs: DataFrame, counts: DataFrame, less: list[list[float]]) -> DataFrame:
+    """Rates texts where they are read, by a model that every task has."""
+    table = counts.toArrow()
+    model = shares(*(table[c].to_numpy().astype(np.int64) for c in ("size", "gram", "n")), less)
+
+    def answers(gram):
+        different = np.unique(gram)
+        return different, log_probability(model, different)
+
+    def rate(batches):
+        for batch in batches:
+            yield from rate_texts(batch, answers)
+
+    return docs.select("doc_id", "lang", "text").mapInArrow(rate, "doc_id long, lang string, perplexity double")
+
+
+def rate_by_parts(docs: DataFrame, counts: DataFrame, less: list[list[float]]) -> DataFrame:
+    """Rates texts by a model of any size, whose tables and answers are shuffled."""
 
     def different_grams(part):
         found = [np.unique(grams(data, bounds)) for batch in part.to_batches() for _, data, bounds in chunks(batch)]
@@ -138,17 +177,9 @@ def add_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     def rate(part, answers):
         order = np.argsort(answers["gram"].to_numpy())
-        known, log_p, rated = answers["gram"].to_numpy()[order], answers["log_p"].to_numpy()[order], []
-        for batch in part.to_batches():
-            for rows, data, bounds in chunks(batch):
-                at = np.searchsorted(known, grams(data, bounds).view(np.int64))
-                sums = np.r_[0, np.cumsum(log_p[at])][bounds]
-                n = np.diff(bounds)
-                value = pa.array(np.exp(-np.diff(sums) / np.maximum(n, 1)), mask=n == 0)
-                rated.append(pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("lang"), value], names=["doc_id", "lang", "perplexity"]))
-        return pa.Table.from_batches(rated)
+        known = answers["gram"].to_numpy()[order], answers["log_p"].to_numpy()[order]
+        return pa.Table.from_batches([rated for batch in part.to_batches() for rated in rate_texts(batch, lambda gram: known)])
 
-    counts, less = train(trusted)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES + 1)
     parts = docs.select("doc_id", "lang", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(partitions)).alias("part")).groupBy("part")
@@ -156,6 +187,17 @@ def add_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return parts.cogroup(answers.groupBy("part")).applyInArrow(rate, "doc_id long, lang string, perplexity double")
 
 
+def trusted_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """Texts of the documents with these ids; only those that a filter of ids leaves in doubt are shuffled."""
+    likely = likely_members(docs.select("doc_id", "text").where("doc_id is not null"), "doc_id", trusted_ids)
+    others = stored_large(likely.select("doc_id").join(trusted_ids, "doc_id", "left_anti").distinct(), "other-ids")
+    if others.isEmpty():
+        return likely
+    # Spark would move an anti join before the filter, and so shuffle all texts.
+    doubtful = likely_members(likely, "doc_id", others).join(others.withColumnRenamed("doc_id", "other"), F.col("doc_id") == F.col("other"), "left")
+    return likely_members(likely, "doc_id", others, others=True).unionByName(doubtful.where("other is null").drop("other"))
+
+
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """Judges every text by a model of the documents whose ``doc_id`` is in ``trusted_ids``.
 
@@ -166,8 +208,7 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
     Returns a row per input row: ``doc_id``, ``lang``, ``perplexity``, ``limit`` and ``kept``.
     """
     trusted_ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
-    texts = likely_members(docs.select("doc_id", "text"), "doc_id", trusted_ids).join(trusted_ids, "doc_id", "left_semi")
-    rated = stored(add_perplexity(docs, texts), "perplexities")
+    rated = stored(add_perplexity(docs, trusted_texts(docs, trusted_ids)), "perplexities")
     limits = rated.join(trusted_ids, "doc_id", "left_semi").groupBy("lang").agg(F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("limit"))
     limits = stored(limits, "limits")
     highest = limits.agg(F.max("limit")).first()[0]

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from chartframe.llm import perplexity, toxicity
+from chartframe.llm import perplexity, tables, toxicity
 
 WORDS = "river stone garden letter window morning paper yellow market silent kitchen travel number simple reason the of and to in".split()
 
@@ -66,3 +66,20 @@ def test_quality_limit_by_language(spark, documents):
     untrained = perplexity.judge_quality(docs, docs.limit(0)).collect()
     assert sum(r.kept for r in untrained) == 110
     assert perplexity.judge_quality(documents([]), docs).count() == 0
+
+
+def test_texts_are_rated_without_a_shuffle_and_alike_by_a_model_of_any_size(spark, documents, monkeypatch):
+    rng = random.Random(5)
+    docs, trusted = documents([prose(rng) for _ in range(30)] + ["zebra", "", None, (0, "again")]), documents([prose(rng) for _ in range(30)])
+    sent = perplexity.add_perplexity(docs, trusted)
+    assert "Exchange" not in sent._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(perplexity, "SENT_GRAMS", 0)
+    values = lambda df: sorted((r.doc_id, r.lang, -1 if r.perplexity is None else round(r.perplexity, 9)) for r in df.collect())
+    assert values(sent) == values(perplexity.add_perplexity(docs, trusted)) and sent.count() == 34
+
+
+def test_trusted_texts_are_exact_where_ids_share_a_place_in_the_filter(spark, documents, monkeypatch):
+    monkeypatch.setattr(tables, "FILTER_BITS", 16)
+    docs = documents([(k % 40, f"text {k}") for k in range(80)] + [(None, "no id")])
+    found = perplexity.trusted_texts(docs, spark.range(0, 40, 5).withColumnRenamed("id", "doc_id")).collect()
+    assert sorted(r.text for r in found) == sorted(f"text {k}" for k in range(80) if k % 5 == 0)
