@@ -16,6 +16,7 @@ No link between components is lost, as both steps together look at every pair th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from chartframe.llm.near_duplicates import family_blocks, runs
 from chartframe.llm.tables import components, likely_members, stored_large
-from chartframe.llm.words import LOWER, chunks, distinct_shingles, mix, prefix_hashes, ragged, shingle_hashes, string_hashes, word_bounds
+from chartframe.llm.words import HASHED_BYTES, LOWER, chunks, distinct_shingles, mix, prefix_hashes, ragged, shingle_hashes, string_hashes, word_bounds
 from chartframe.sources.tables import read_table
 
 #: Shingles are counted in 2 to this power slots, by the upper bits of their hash.
@@ -57,6 +58,21 @@ def subset_count(n: int, percent: int) -> int:
     return sum(len(list(combinations(range(n), n - o))) for o in subset_sizes(n, percent))
 
 
+def count_slots(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """How many shingles of the texts fall in each slot, as blocks of slots."""
+    counts = np.zeros(1 << SLOT_BITS, np.uint32)
+    for batch in batches:
+        for _, data, bounds in chunks(batch, size=HASHED_BYTES):
+            data = LOWER[data]
+            starts, ends, ranges = word_bounds(data, bounds)
+            h = shingle_hashes(string_hashes(prefix_hashes(data), starts, ends), ranges, size)[0]
+            found, n = np.unique(slots(h), return_counts=True)
+            counts[found] += n.astype(np.uint32)
+    for k, block in enumerate(counts.reshape(-1, BLOCK_SLOTS)):
+        if block.any():
+            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([block.tobytes()], pa.binary())], names=["block", "counts"])
+
+
 def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
     """For each slot of shingles, the binary logarithm of how often they occur in all texts.
 
@@ -65,23 +81,6 @@ def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
     so tables, memory and the four megabytes of the answer keep their size as the corpus grows.
     """
 
-    def blocks(counts: np.ndarray):
-        counts = counts.reshape(-1, BLOCK_SLOTS)
-        for k in np.flatnonzero(counts.any(axis=1)):
-            block = np.minimum(counts[k], (1 << 32) - 1).astype(np.uint32).tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([block], pa.binary())], names=["block", "counts"])
-
-    def count(batches):
-        counts = np.zeros(1 << SLOT_BITS, np.int64)
-        for batch in batches:
-            for _, data, bounds in chunks(batch):
-                data = LOWER[data]
-                starts, ends, ranges = word_bounds(data, bounds)
-                h = shingle_hashes(string_hashes(prefix_hashes(data), starts, ends), ranges, size)[0]
-                found, n = np.unique(slots(h), return_counts=True)
-                counts[found] += n
-        yield from blocks(counts)
-
     def add(batches):
         total: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -91,7 +90,7 @@ def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
             level = np.log2(np.maximum(counts, 1)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([level.tobytes()], pa.binary())], names=["block", "levels"])
 
-    counted = docs.select("text").mapInArrow(count, "block long, counts binary").repartition("block")
+    counted = docs.select("text").mapInArrow(lambda batches: count_slots(batches, size), "block long, counts binary").repartition("block")
     levels = np.zeros(((1 << SLOT_BITS) // BLOCK_SLOTS, BLOCK_SLOTS), np.uint8)
     for row in counted.mapInArrow(add, "block long, levels binary").collect():
         levels[row.block] = np.frombuffer(row.levels, np.uint8)
@@ -109,7 +108,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def build(batches):
         for batch in batches:
-            for part, data, bounds in chunks(batch):
+            for part, data, bounds in chunks(batch, size=HASHED_BYTES):
                 h, ranges = distinct_shingles(data, bounds, size)
                 n = np.diff(ranges)
                 owner = np.repeat(np.arange(len(n)), n)
@@ -202,7 +201,7 @@ def linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
         block, sets = None, {}
         for batch in batches:
             found = []
-            for part, data, bounds in chunks(batch):
+            for part, data, bounds in chunks(batch, size=HASHED_BYTES):
                 h, ranges = distinct_shingles(data, bounds, size)
                 columns = (part.column(c).to_pylist() for c in ("block", "a", "b"))
                 for k, (at, a, b) in enumerate(zip(*columns)):

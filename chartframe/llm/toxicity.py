@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartframe.llm.tables import stored
-from chartframe.llm.words import LOWER, chunks, prefix_hashes, string_hashes, word_bounds
+from chartframe.llm.words import HASHED_BYTES, LOWER, chunks, prefix_hashes, string_hashes, word_bounds
 from chartframe.sources.tables import read_table
 
 #: Labelled texts used for training at most; hashes of their ids decide which.
@@ -115,7 +115,7 @@ def add_features(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray], kept:
 
     def rate(batches):
         for batch in batches:
-            for part, data, bounds in chunks(batch):
+            for part, data, bounds in chunks(batch, size=HASHED_BYTES):
                 whole, parts, ranges = word_parts(data, bounds)
                 n = np.diff(ranges)
                 owner = np.repeat(np.arange(len(n)), n)

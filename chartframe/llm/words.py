@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
+#: Text to hash at a time where nothing is summed up over a chunk: a byte takes up some forty in arrays.
+HASHED_BYTES = 1 << 18
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 SPACE = np.zeros(256, dtype=bool)
@@ -57,11 +59,11 @@ def powers(n: int, inverse: bool = False) -> np.ndarray:
     key = "inverse" if inverse else "base"
     have = _powers.get(key)
     if have is None or len(have) < n:
-        size = max(n, CHUNK_BYTES + 1)
+        size = -(-(n - 1) // HASHED_BYTES) * HASHED_BYTES + 1
         have = np.full(size, BASE_INVERSE if inverse else BASE, dtype=np.uint64)
         have[0] = 1
         have = np.multiply.accumulate(have)
-        if size <= 4 * CHUNK_BYTES:
+        if size <= 4 * CHUNK_BYTES + 1:
             _powers[key] = have
     return have[:n]
 

@@ -1,5 +1,8 @@
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from chartframe.llm import ngram_join as J
@@ -84,3 +87,15 @@ def test_sets_that_share_many_rare_shingles_give_one_row(spark):
     schema = "block long, family long, node long, part long, n long, first boolean, signature array<struct<shingle: long, pos: int>>"
     found = J.sharing_pairs(spark.createDataFrame(rows, schema), 85).collect()
     assert sorted(map(tuple, found)) == sorted(2 * [(4, 5, 9), (4, 6, 9), (5, 6, 9)])
+
+
+def test_counting_shingles_takes_little_memory_for_any_batch():
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(400)) for _ in range(1500)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    tracemalloc.start()
+    blocks = list(J.count_slots(iter([batch]), 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(int(np.frombuffer(c.as_buffer(), np.uint32).sum()) for b in blocks for c in b.column("counts")) == 1500 * 396
+    assert peak < 45 << 20
