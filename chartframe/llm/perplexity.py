@@ -137,9 +137,10 @@ def rate_texts(batch: pa.RecordBatch, answers: Callable[[np.ndarray], tuple[np.n
     for rows, data, bounds in chunks(batch):
         gram = grams(data, bounds).view(np.int64)
         known, log_p = answers(gram)
-        sums = np.r_[0, np.cumsum(log_p[np.searchsorted(known, gram)])][bounds]
         n = np.diff(bounds)
-        value = pa.array(np.exp(-np.diff(sums) / np.maximum(n, 1)), mask=n == 0)
+        # Each text is summed up by itself, so equal texts get exactly the same value.
+        sums = np.bincount(np.repeat(np.arange(len(n)), n), log_p[np.searchsorted(known, gram)], len(n))
+        value = pa.array(np.exp(-sums / np.maximum(n, 1)), mask=n == 0)
         yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("lang"), value], names=["doc_id", "lang", "perplexity"])
 
 

@@ -83,3 +83,10 @@ def test_trusted_texts_are_exact_where_ids_share_a_place_in_the_filter(spark, do
     docs = documents([(k % 40, f"text {k}") for k in range(80)] + [(None, "no id")])
     found = perplexity.trusted_texts(docs, spark.range(0, 40, 5).withColumnRenamed("id", "doc_id")).collect()
     assert sorted(r.text for r in found) == sorted(f"text {k}" for k in range(80) if k % 5 == 0)
+
+
+def test_equal_texts_have_the_same_perplexity_wherever_they_stand(spark, documents):
+    rng = random.Random(6)
+    same = prose(rng)
+    docs = documents([prose(rng, 5 + k) if k % 2 else same for k in range(60)])
+    assert len({r.perplexity for r in perplexity.add_perplexity(docs, docs).where("doc_id % 2 = 0").collect()}) == 1
