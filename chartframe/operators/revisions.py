outdated_request_charts: search each request's text once for the names in it

Symptom: Finding outdated charts took 1472 CPU seconds per GB of input, nearly all of it in the JVM (1444), for a join and two windows over short rows.
Evidence: Over 0.08 GB, the two stages that search requests for indicator and country names took 46 s and 49 s. The filter on the names found was moved below the search, so each text was searched twice, and it was put in lower case again for every name.
Fix: The lower-case text is a column of its own, and the names found are exploded directly, which drops requests without names and needs no filter. requested_series_coverage shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1862 -> 870 s, shuffle 2.06 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 75 -> 26 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 9217 -> 3482 s, shuffle 12.29 -> 12.29 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 4.72 GB, longest task 249 -> 48 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1684 -> 834 s, shuffle 2.06 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 65 -> 22 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -95,13 +95,14 @@ def requested_series(requests: DataFrame, indicators: DataFrame, entities: DataF
     """The requests once for each indicator and country that their instruction names together.
 
     Both lookups are fixed lists; they are read on the driver and become part of the expression.
+    The lower-case text is a column of its own, and the names found are exploded where they are
+    found. A filter on them would search the text once more, and lower it again for every name.
     """
     lower = lambda df, name, value: [tuple(r) for r in df.select(F.lower(name), value).distinct().collect()]
-    text = F.lower(F.coalesce("instruction", F.lit("")))
-    named = requests.withColumn("_indicators", names_in_text(text, lower(indicators, "indicator_name", "indicator_code")))
-    named = named.where(F.size("_indicators") > 0).withColumn("_countries", names_in_text(text, lower(entities, "entity_name", "entity_name")))
-    pairs = named.withColumn("indicator_code", F.explode("_indicators")).withColumn("Country", F.explode("_countries"))
-    return pairs.drop("_indicators", "_countries")
+    texts = requests.withColumn("_text", F.lower(F.coalesce("instruction", F.lit(""))))
+    named = texts.withColumn("indicator_code", F.explode(names_in_text(F.col("_text"), lower(indicators, "indicator_name", "indicator_code"))))
+    pairs = named.withColumn("Country", F.explode(names_in_text(F.col("_text"), lower(entities, "entity_name", "entity_name"))))
+    return pairs.drop("_text")
 
 
 def series_changes(cells: DataFrame) -> DataFrame:

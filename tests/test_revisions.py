@@ -83,6 +83,28 @@ def test_names_inside_longer_names_do_not_count(spark):
     assert {r.t: set(r.found) for r in df.collect()} == texts
 
 
+def named_requests(spark):
+    """Requests, indicators and entities; the texts are made up for the test."""
+    texts = ["Cereal Yield of KYUN", "cereal yield and median age in Kyun, Velve and kyun", "median age", "Velve", "", None, "Median age of Velve", "Median age of Velve"]
+    rows = spark.createDataFrame([(min(k, 6), t) for k, t in enumerate(texts)], "request_id long, instruction string")
+    indicators = spark.createDataFrame([("Y", "Cereal yield"), ("A", "Median age")], "indicator_code string, indicator_name string")
+    return rows, indicators, spark.createDataFrame([("Kyun",), ("Velve",)], "entity_name string")
+
+
+def test_requests_have_a_row_for_each_series_they_name(spark):
+    got = V.requested_series(*named_requests(spark))
+    assert got.columns == ["request_id", "instruction", "indicator_code", "Country"]
+    pairs = sorted((r.request_id, r.indicator_code, r.Country) for r in got.collect())
+    assert pairs == [(0, "Y", "Kyun"), (1, "A", "Kyun"), (1, "A", "Velve"), (1, "Y", "Kyun"), (1, "Y", "Velve"), (6, "A", "Velve"), (6, "A", "Velve")]
+
+
+def test_texts_are_lowered_and_searched_once(spark):
+    _, *lookups = named_requests(spark)
+    requests = spark.range(9).selectExpr("id AS request_id", "string(id) AS instruction")
+    plan = V.requested_series(requests, *lookups)._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(x) for x in ("lower(", "cereal yield", "velve")] == [1, 1, 1]
+
+
 def test_series_joins_have_no_cartesian_product(spark, sf001):
     plan = V.outdated_request_charts(spark, sf001)._jdf.queryExecution().toString()
     assert "Cartesian" not in plan and "NestedLoop" not in plan
