panel_batch_conflicts: count batches without sorting each row three times

Symptom: Finding conflicting downloads spilled 1800 MB over 31 million rows (0.56 GB), with 4 GB of memory for 8 tasks.
Evidence: Two distinct counts beside other figures made Spark turn each row into three and sort them before the first shuffle, where a task is as large as its piece of the file. That stage spilled 1375 MB and took 643 of 855 CPU seconds; the next one spilled 425 MB.
Fix: Rows are first dealt by series and batch, and one row of each batch of a cell is marked. The marks add up to the number of batches, so only values are left to tell apart. A cell with very many downloads still spreads over tasks.
Effect: at 1 GB of input CPU 994 -> 720 s, shuffle 1.70 -> 3.26 GB, spill 1.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 66 -> 27 s, peak JVM execution memory of a task 839 -> 201 MB; at 6 GB of input CPU 4567 -> 2829 s, shuffle 10.15 -> 18.88 GB, spill 9.89 -> 0.00 GB, read 4.18 -> 4.18 GB, longest task 78 -> 29 s, peak JVM execution memory of a task 1275 -> 336 MB; with hot keys, at 1 GB of input CPU 890 -> 716 s, shuffle 1.63 -> 3.26 GB, spill 0.98 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 51 -> 23 s, peak JVM execution memory of a task 839 -> 201 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from chartframe.session import spread
 from chartframe.sources.tables import bounded_broadcast, read_table
 
 # Indicator codes the panel jobs chart.
@@ -216,23 +217,29 @@ def coverage_gaps(panel: DataFrame) -> DataFrame:
 def batch_conflicts(cells: DataFrame) -> DataFrame:
     """Cells covered by at least two downloads, with how much their values disagree.
 
-    Batches and values are counted with exact distinct aggregates, which Spark
-    plans as a partial aggregation keyed by (cell, batch or value); a cell that
-    many downloads covered is spread over tasks by its distinct values instead
-    of being gathered into one set. A missing value counts as one value.
+    One row of each batch of a cell is marked, so that the marks add up to the number of batches,
+    and only values need to be told apart. Two distinct counts would make Spark sort every row
+    three times over before the first shuffle, in tasks as large as the pieces of the file. A
+    cell that many downloads covered is spread over tasks by its batches, then by its values.
+    A missing value counts as one value.
     """
-    kept = F.max_by("value", F.struct("fetched_at", "obs_id"))
+    rows = spread(cells.select(*PANEL_KEY, "batch_id", "fetched_at", "obs_id", "value"), "indicator_code", "Country", "batch_id")
+    # Any row of the batch will do, so the order is without meaning.
+    place = F.row_number().over(Window.partitionBy(*PANEL_KEY, "batch_id").orderBy("batch_id"))
+    marked = rows.withColumn("_marked", F.when(F.col("batch_id").isNotNull() & (place == 1), 1))
+    values = marked.groupBy(*PANEL_KEY, "value").agg(
+        F.count("_marked").alias("batches"), F.max(F.struct("fetched_at", "obs_id", "value")).alias("latest")
+    )
     return (
-        cells.groupBy(*PANEL_KEY)
+        values.groupBy(*PANEL_KEY)
         .agg(
-            F.count_distinct("batch_id").alias("batches"),
-            (F.count_distinct("value") + F.max(F.col("value").isNull().cast("int"))).alias("distinct_values"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            kept.alias("kept_value"),
+            F.sum("batches").alias("batches"),
+            F.count(F.lit(1)).alias("distinct_values"),
+            F.min("latest.value").alias("min_value"),
+            F.max("latest.value").alias("max_value"),
+            F.max("latest")["value"].alias("kept_value"),
         )
         .where(F.col("batches") >= 2)
-        .withColumn("distinct_values", F.col("distinct_values").cast("bigint"))
     )
 
 

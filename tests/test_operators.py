@@ -1,6 +1,8 @@
 """Operators on small rows built here, including odd ones: nulls, ties, empty input, odd names."""
 
+import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from chartframe.functions import specs as S
 from chartframe.functions.labels import label_cast
 from chartframe.operators import charts, payloads, requests
-from chartframe.operators.panel import clean_panel, keep_latest
+from chartframe.operators.panel import batch_conflicts, clean_panel, keep_latest
 from chartframe.sources.catalog import describe_table, scan_by_name
 
 
@@ -96,6 +98,32 @@ def test_keep_latest_prefers_later_fetch_then_larger_id(spark):
     assert r.value is None and r.obs_id == 11
 
 
+CELLS = "indicator_code string, Country string, Year int, batch_id long, obs_id long, value double, fetched_at timestamp_ntz"
+
+
+def test_conflicts_count_batches_and_values(spark):
+    nan = float("nan")
+    rows = [
+        (2000, 1, 1, 5.0, 1), (2000, 1, 1, 5.0, 1), (2000, 1, 2, 6.0, 2), (2000, 2, 3, 5.0, 2), (2000, 3, 4, None, 1),
+        (2001, 1, 5, 7.0, 1), (2001, 1, 6, 8.0, 2),
+        (2002, 1, 7, nan, 1), (2002, 2, 8, nan, 1), (2002, None, 9, 1.0, 3),
+        (2003, None, 10, 1.0, 1), (2003, None, 11, 2.0, 1), (2003, 1, 12, 2.0, 1),
+        (None, 1, 13, None, 1), (None, 2, 14, None, 2),
+    ]
+    cells = spark.createDataFrame([("i", "A", *r[:4], dt.datetime(2024, 1, r[4])) for r in rows], CELLS)
+    got = {r.Year: str(tuple(r)[3:]) for r in batch_conflicts(cells).collect()}
+    assert got == {2000: "(3, 3, 5.0, 6.0, 5.0)", 2002: "(2, 2, 1.0, nan, 1.0)", None: "(2, 1, None, None, None)"}
+    assert batch_conflicts(cells.limit(0)).collect() == []
+
+
+def test_conflicts_do_not_multiply_rows(spark):
+    cells = spark.range(9).selectExpr("'i' AS indicator_code", "'A' AS Country", "2000 AS Year", "id AS batch_id", "id AS obs_id", "double(id) AS value", "timestamp_ntz'2024-01-01' AS fetched_at")
+    plan = batch_conflicts(cells)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and "Generate" not in plan
+    # Nothing is sorted or summed up before the rows are dealt out.
+    assert not {"Sort", "Aggregate"} & set(re.findall("Sort|Aggregate", plan[plan.rindex("Exchange") :]))
+
+
 def test_clean_panel_matches_names_loosely(spark):
     # Invented download rows: padded, upper-case and unknown names, a bad year.
     obs = spark.createDataFrame(
