@@ -14,12 +14,14 @@ def reuse_groups(requests: DataFrame, replies: DataFrame) -> DataFrame:
 
     Requests are equal in app, columns, graph type and clean instruction, whose case does not
     matter. The earliest of a group leads it; the calls of the others need not have been made.
+
+    All of this is shuffled as a digest, in bytes: as hexadecimal text it would take twice the room.
     """
     checked = Q.validate(requests, keep=("app", "columns", "graphtype", "submitted_at")).where("problem is null")
     asked = F.to_json(F.struct("app", F.lower("clean").alias("clean"), "columns", "graphtype"), {"ignoreNullFields": "false"})
-    keyed = checked.select("request_id", "submitted_at", F.sha2(asked, 256).alias("asked"))
+    keyed = checked.select("request_id", "submitted_at", F.unhex(F.sha2(asked, 256)).alias("asked"))
     groups = keyed.groupBy("asked").agg(
-        F.min_by("request_id", F.struct("submitted_at", "request_id")).alias("leader_id"), F.count("*").alias("group_size")
+        F.min(F.struct("submitted_at", "request_id"))["request_id"].alias("leader_id"), F.count("*").alias("group_size")
     )
     calls = replies.groupBy("request_id").agg(F.count_distinct("reply_id").alias("calls"))
     saved = F.when(F.col("request_id") == F.col("leader_id"), 0).otherwise(F.coalesce("calls", F.lit(0)))

@@ -71,6 +71,21 @@ def test_reuse_groups(spark):
     assert got == {5: (5, 2, 0), 4: (5, 2, 2), 3: (3, 1, 0), 2: (2, 1, 0)}
 
 
+def test_reuse_groups_keep_nulls_apart_and_repeats_together(spark):
+    rows = [(1, "x", None, None, 5), (2, "X", None, "", 1), (3, "x ", [None], None, 1), (4, "x", None, None, None), (4, "x", None, None, None), (5, None, None, None, 0)]
+    asked = spark.createDataFrame([(r[0], "a", *r[1:]) for r in rows], "request_id long, app string, instruction string, columns array<string>, graphtype string, submitted_at int")
+    replies = spark.createDataFrame([(1, 70), (4, 71), (9, 72)], "request_id long, reply_id long")
+    got = sorted(tuple(r) for r in reuse.reuse_groups(asked, replies).collect())
+    assert got == [(1, 4, 3, 1), (2, 2, 1, 0), (3, 3, 1, 0), (4, 4, 3, 0), (4, 4, 3, 0)]
+    assert reuse.reuse_groups(asked.limit(0), replies).collect() == []
+
+
+def test_equal_requests_meet_by_a_digest_in_bytes(spark):
+    asked = spark.range(9).selectExpr("id AS request_id", "'a' AS app", "string(id) AS instruction", "array('x') AS columns", "'Bar' AS graphtype", "id AS submitted_at")
+    plan = reuse.reuse_groups(asked, asked.selectExpr("request_id", "request_id AS reply_id"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sha2(") == plan.count("unhex(sha2(") > 0
+
+
 def test_agreement_counts_null_as_a_choice(spark):
     pairs = spark.createDataFrame([("a", "a"), ("a", "b"), ("a", "a"), (None, "b")], "rule_choice string, model_choice string")
     got = {(r.rule_choice, r.model_choice): (r.requests, round(r.share, 3), r.agree) for r in reuse.agreement(pairs).collect()}
